@@ -1,0 +1,136 @@
+"""The keyword job as compositions of the operators.
+
+``extract_keywords`` runs the whole job over ``documents(doc_id, text)``:
+lines, tokens, tags, candidates (NN and JJ by default), window pairs, edges,
+the fixed-step rank recursion and the k best words of each document.  Each
+stage can also be entered directly: from tagged tokens, from candidate
+sequences, or from edges.
+
+Defaults follow the job's example run: window 4, 2 iterations, k 5.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keygraph.functions.text import trim_space
+from keygraph.operators.graph import distinct_edges, pagerank, window_pairs
+from keygraph.operators.ordinal import dense_ordinal
+from keygraph.operators.ranking import top_k
+from keygraph.operators.tagging import (
+    DEFAULT_TAGS,
+    clean_lexicon,
+    clean_tag_weights,
+    filter_candidates,
+    pos_tag_lexicon,
+    pos_tag_model,
+)
+from keygraph.operators.text import split_lines, tokenize
+from keygraph.sources.corpus import balanced
+
+WINDOW = 4
+ITERATIONS = 2
+K = 5
+
+
+def tag_documents(
+    documents: DataFrame,
+    lexicon: DataFrame | None = None,
+    weights: DataFrame | None = None,
+    keys: Sequence[str] = ("doc_id",),
+    clean: bool = True,
+) -> DataFrame:
+    """``(*keys, line_no, tok_no, token, prev_token, next_token, tag)`` for every token.
+
+    Tags come from the weight model when ``weights`` is given, else from the
+    lookup tagger with ``lexicon``.  With ``clean=True`` the raw word list or
+    weight table is cleaned first.  Null text is an empty document.
+    """
+    keys = list(keys)
+    docs = balanced(documents.select(*keys, "text"))
+    tokens = tokenize(split_lines(docs, keys), keys, context=True)
+    if weights is not None:
+        return pos_tag_model(tokens, clean_tag_weights(weights) if clean else weights, keys)
+    if lexicon is None:
+        raise ValueError("pass a lexicon or tag weights")
+    return pos_tag_lexicon(tokens, clean_lexicon(lexicon) if clean else lexicon, keys)
+
+
+def candidates_from_documents(
+    documents: DataFrame,
+    lexicon: DataFrame | None = None,
+    weights: DataFrame | None = None,
+    tags: Sequence[str] = DEFAULT_TAGS,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """``(*keys, pos, word)``: the candidate sequence of every document."""
+    return filter_candidates(tag_documents(documents, lexicon, weights, keys), tags, keys, store=True)
+
+
+def clean_candidate_words(candidates: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """A stored candidate table made ready for pairing.
+
+    Repeated ``(*keys, pos)`` rows count once, words are trimmed, null and
+    blank words dropped (case kept), and the remaining words are renumbered
+    0, 1, 2, ... in ``pos`` order.
+    """
+    keys = list(keys)
+    kept = (
+        candidates.select(*keys, "pos", trim_space(F.col("word")).alias("word"))
+        .where(F.col("word").isNotNull() & (F.length("word") > 0))
+        .dropDuplicates([*keys, "pos"])
+    )
+    return dense_ordinal(kept.withColumnRenamed("pos", "_given"), keys, ["_given"], out="pos").select(
+        *keys, "pos", "word"
+    )
+
+
+def edges_from_candidates(
+    candidates: DataFrame, window: int = WINDOW, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """``(*keys, src, dst)``: the distinct window edges of each candidate sequence."""
+    return distinct_edges(window_pairs(candidates, window, keys), keys)
+
+
+def scores_from_candidates(
+    candidates: DataFrame,
+    window: int = WINDOW,
+    iterations: int = ITERATIONS,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """``(*keys, word, score)`` of each candidate sequence."""
+    return pagerank(edges_from_candidates(candidates, window, keys), iterations, keys)
+
+
+def keywords_from_candidates(
+    candidates: DataFrame,
+    window: int = WINDOW,
+    iterations: int = ITERATIONS,
+    k: int = K,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """``(*keys, rank, word, score)``: the k best words of each candidate sequence."""
+    return top_k(scores_from_candidates(candidates, window, iterations, keys), k, keys)
+
+
+def extract_keywords(
+    documents: DataFrame,
+    *,
+    lexicon: DataFrame | None = None,
+    weights: DataFrame | None = None,
+    window: int = WINDOW,
+    iterations: int = ITERATIONS,
+    k: int = K,
+    tags: Sequence[str] = DEFAULT_TAGS,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The whole keyword job: ``(*keys, rank, word, score)`` for every document.
+
+    Documents never affect each other, and documents with fewer than two
+    candidates have no rows.
+    """
+    candidates = candidates_from_documents(documents, lexicon, weights, tags, keys)
+    return keywords_from_candidates(candidates, window, iterations, k, keys)
