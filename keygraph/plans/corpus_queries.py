@@ -257,5 +257,9 @@ def write_keywords_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_dir(spark, "keyword-files")
     run_files_job(read_corpus(spark, data_dir), _lexicon_keywords(spark, data_dir), out_dir)
     written = corpus.listing_from_folder(spark, out_dir, recursive=True)
-    root = out_dir if out_dir.startswith("file:") else "file:" + out_dir
-    return corpus.read_corpus(written, root + "/").withColumnRenamed("text", "body")
+    root = (out_dir if out_dir.startswith("file:") else "file:" + out_dir).rstrip("/") + "/"
+    # Read every file back, empty ones included.
+    return written.select(
+        corpus.decode_name(F.substring(F.col("path"), len(root) + 1, 1 << 30)).alias("doc_id"),
+        corpus.decode_text(F.col("content")).alias("body"),
+    )

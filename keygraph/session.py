@@ -75,3 +75,31 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "keygraph.executorPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Needed where keygraph's own Python runs in tasks (the gzip helper, the
+    file writer).  Does what ``spark-submit --py-files`` does: zips the
+    package once per session and hands it to Spark, which distributes it.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="keygraph-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, archive)

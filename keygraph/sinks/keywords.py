@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.session import scratch_dir
+from keygraph.session import scratch_dir, ship_package
 
 KEYWORD_COLUMNS = ("doc_id", "rank", "word", "score")
 
@@ -109,6 +109,7 @@ def write_keyword_files(keywords: DataFrame, documents: DataFrame, out_dir: str)
     once every file has been moved out of it.
     """
     spark = keywords.sparkSession
+    ship_package(spark)
     out_uri = _absolute_uri(out_dir)
     staging = _absolute_uri(scratch_dir(spark, "keyword-files-staging"))
     bodies = keyword_file_bodies(keywords, documents).cache()

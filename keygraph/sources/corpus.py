@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keygraph.session import ship_package
+
 # Statuses of listing entries, in the order they are tested.
 STATUS_HIDDEN = "hidden"
 STATUS_UNDERSCORE = "underscore"
@@ -128,6 +130,7 @@ def decompressed(entries: DataFrame) -> DataFrame:
 
     Only ``.gz`` rows go through Python; the rest stay in the JVM.
     """
+    ship_package(entries.sparkSession)
     is_gz = F.lower(F.col("path")).endswith(".gz")
     plain = entries.where(~is_gz).withColumn("_bytes", F.col("content"))
     packed = entries.where(is_gz).withColumn("_bytes", gunzip(F.col("content")))
