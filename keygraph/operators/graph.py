@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keygraph.session import materialize, shared_dir
+from keygraph.session import materialize
 
 # Positions per bucket when pairing neighbours: a window partition never holds
 # more than this many rows plus the window's reach.
@@ -125,7 +125,12 @@ def init_ranks(edges: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame
 
 
 def _weighted(edges: DataFrame, keys: list[str]) -> DataFrame:
-    return edges.join(out_degrees(edges, keys), [*keys, "src"])
+    # The degree comes from a window over each source's edges: one shuffle on
+    # (keys, src), which the rank joins then reuse, and no join back.
+    per_source = Window.partitionBy(*keys, "src")
+    return edges.select(*keys, "src", "dst").withColumn(
+        "out_degree", F.count(F.lit(1)).over(per_source).cast("int")
+    )
 
 
 def rank_contributions(
@@ -182,17 +187,23 @@ def pagerank(
     keys = _keys(keys)
     if int(iterations) <= 0:
         return init_ranks(edges, keys)
+    if int(iterations) == 1:
+        return update_ranks(_first_contributions(_weighted(edges, keys), keys), keys, damping)
     # Every step reads the edges with their source's degree; store them once.
-    weighted = materialize(_weighted(edges, keys))
-    ranks = init_ranks(weighted, keys)
-    for step in range(int(iterations)):
-        if checkpoint_every and step and step % checkpoint_every == 0:
-            shared_dir(ranks.sparkSession)
-            ranks = ranks.checkpoint()
+    weighted = materialize(_weighted(edges, keys), keep_partitioning=True)
+    # Every source starts at 1.0, so the first step needs no join.
+    ranks = update_ranks(_first_contributions(weighted, keys), keys, damping)
+    for step in range(1, int(iterations)):
+        if checkpoint_every and step % checkpoint_every == 0:
+            ranks = materialize(ranks)
         ranks = update_ranks(rank_contributions(edges, ranks, keys, weighted), keys, damping)
     return ranks
 
 
+def _first_contributions(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    return weighted.select(*keys, "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("contribution"))
+
+
 def pagerank_until_stable(
     edges: DataFrame,
     keys: Sequence[str] = ("doc_id",),

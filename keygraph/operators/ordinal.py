@@ -24,6 +24,12 @@ from pyspark.sql import types as T
 
 DIGIT_BITS = 16
 _DIGIT_MASK = (1 << DIGIT_BITS) - 1
+# Groups with more rows than this are numbered block-wise; smaller groups are
+# numbered by one window per group, which a single task handles easily.
+GROUP_ROW_LIMIT = 2_000_000
+# At most this many hot groups are shipped to every task to split the rows;
+# the bound holds by construction (rows / GROUP_ROW_LIMIT) and is checked.
+HOT_GROUP_BROADCAST_LIMIT = 1_000_000
 
 
 def _digit_count(dtype: T.DataType) -> int:
@@ -44,14 +50,46 @@ def dense_ordinal(
     ties: Sequence = (),
     start: int = 0,
     out_type: str = "int",
+    group_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Number the rows of each ``keys`` group ``start, start+1, ...`` by ``order``.
 
-    ``order`` names non-negative integral columns, most significant first.
-    Rows equal in all of ``order`` are numbered by ``ties`` (columns or column
-    expressions), which should make the order total for a deterministic result.
+    ``order`` names non-negative integral columns, most significant first;
+    ``ties`` orders rows equal in all of them.  Groups of at most
+    ``group_limit`` rows are numbered with one window per group; larger
+    ("hot") groups are found with one partially aggregated count and numbered
+    block-wise (``blocked_ordinal``), so no task ever sorts more than
+    ``group_limit`` rows of one group.
     """
     keys = list(keys)
+    if not keys:
+        return blocked_ordinal(df, keys, order, out, ties, start, out_type)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > group_limit).select(*keys)
+    hot_groups = hot.limit(HOT_GROUP_BROADCAST_LIMIT + 1).count()
+    whole = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order], *ties)
+    numbered = (F.row_number().over(whole) - F.lit(1 - start)).cast(out_type)
+    if hot_groups == 0:
+        return df.withColumn(out, numbered)
+    if hot_groups > HOT_GROUP_BROADCAST_LIMIT:
+        return blocked_ordinal(df, keys, order, out, ties, start, out_type)
+    hot = F.broadcast(hot)
+    cold_rows = df.join(hot, keys, "left_anti").withColumn(out, numbered)
+    hot_rows = blocked_ordinal(df.join(hot, keys, "left_semi"), keys, order, out, ties, start, out_type)
+    return cold_rows.unionByName(hot_rows)
+
+
+def blocked_ordinal(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str = "pos",
+    ties: Sequence = (),
+    start: int = 0,
+    out_type: str = "int",
+) -> DataFrame:
+    """``dense_ordinal`` for groups of any size: numbering by blocks of the order key."""
+    keys = list(keys)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     # With several order columns the last one orders rows inside a block (for
     # tokens, a block is one line); a single order column is split entirely

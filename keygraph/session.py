@@ -66,15 +66,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df, keep_partitioning: bool = False):
     """``df`` computed once and stored in the shared checkpoint folder.
 
     Cuts the lineage, so a plan that uses ``df`` several times reads the
     stored rows instead of recomputing them, and a lost executor costs only
-    its running tasks.
+    its running tasks.  With ``keep_partitioning=True`` the rows keep the hash
+    partitioning of their last shuffle, so later joins on the same keys reuse
+    it instead of shuffling the stored rows again.  Adaptive execution is held
+    off while they are stored, since its final partitioning is not known to
+    the stored plan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 _SHIPPED_CONF = "keygraph.executorPackage"
