@@ -220,9 +220,7 @@ def pagerank_until_stable(
     result is checkpointed, which keeps the lineage one step deep.
     """
     keys = _keys(keys)
-    spark = edges.sparkSession
-    shared_dir(spark)
-    weighted = materialize(_weighted(edges, keys))
+    weighted = materialize(_weighted(edges, keys), keep_partitioning=True)
     active = materialize(init_ranks(weighted, keys))
     finished: list[DataFrame] = []
     steps = 0
@@ -236,7 +234,7 @@ def pagerank_until_stable(
             | (F.abs(F.col("a.score") - F.col("b.score")) > F.lit(tolerance))
         )
         status = compared.groupBy(*keys).agg(F.max(moved.cast("int")).alias("_moved"))
-        state = nxt.join(status, keys).checkpoint()
+        state = materialize(nxt.join(status, keys))
         finished.append(
             state.where(F.col("_moved") == 0).drop("_moved").withColumn("iterations", F.lit(steps))
         )
