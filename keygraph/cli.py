@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from keygraph.operators import tagging
-from keygraph.plans import pipeline
+from keygraph.plans import keyword_job
 from keygraph.plans.files_job import run_files_job
 from keygraph.sources import corpus
 
@@ -62,7 +62,7 @@ def run(
     wts = tagging.clean_tag_weights(weights) if weights is not None else None
 
     def keywords_of(frame: DataFrame) -> DataFrame:
-        return pipeline.extract_keywords(
+        return keyword_job.extract_keywords(
             frame, lexicon=lex, weights=wts, window=opts.window, iterations=opts.iterations, k=opts.k
         )
 

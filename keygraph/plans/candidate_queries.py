@@ -16,24 +16,24 @@ from keygraph.functions.text import trim_space
 from keygraph.operators import graph
 from keygraph.operators.ranking import order_by_score as rank_all
 from keygraph.operators.ranking import top_k as top_k_words
-from keygraph.plans import pipeline
+from keygraph.plans import keyword_job
 from keygraph.plans.tables import load
 from keygraph.session import materialize
 
-WINDOW = pipeline.WINDOW
-ITERATIONS = pipeline.ITERATIONS
-K = pipeline.K
+WINDOW = keyword_job.WINDOW
+ITERATIONS = keyword_job.ITERATIONS
+K = keyword_job.K
 # Keyword lists sharing at least this many words mark related documents.
 MIN_SHARED = 3
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, densely numbered candidate sequences."""
-    return pipeline.clean_candidate_words(load(spark, data_dir, "candidate_words"))
+    return keyword_job.clean_candidate_words(load(spark, data_dir, "candidate_words"))
 
 
 def _scores(spark: SparkSession, data_dir: str, window: int = WINDOW, iterations: int = ITERATIONS):
-    return pipeline.scores_from_candidates(cleaned(spark, data_dir), window, iterations)
+    return keyword_job.scores_from_candidates(cleaned(spark, data_dir), window, iterations)
 
 
 def window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keywords_from_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best keywords of each document from its ordered candidate words."""
-    return pipeline.keywords_from_candidates(cleaned(spark, data_dir))
+    return keyword_job.keywords_from_candidates(cleaned(spark, data_dir))
 
 
 def keywords_window_sweep(spark: SparkSession, data_dir: str, windows=range(2, 11)) -> DataFrame:
@@ -82,7 +82,7 @@ def keywords_window_sweep(spark: SparkSession, data_dir: str, windows=range(2, 1
 
 def keywords_iteration_sweep(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
     """Keywords after 0, 1, ..., ``most`` steps, from one shared sequence of steps."""
-    edges = materialize(pipeline.edges_from_candidates(cleaned(spark, data_dir)))
+    edges = materialize(keyword_job.edges_from_candidates(cleaned(spark, data_dir)))
     weighted = materialize(edges.join(graph.out_degrees(edges), ["doc_id", "src"]))
     ranks = graph.init_ranks(weighted)
     parts = [ranks.withColumn("iterations", F.lit(0))]
@@ -99,12 +99,12 @@ def keywords_iteration_sweep(spark: SparkSession, data_dir: str, most: int = 5)
 
 def pagerank_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores per document once they stop changing (1e-9), or after 100 steps."""
-    edges = pipeline.edges_from_candidates(cleaned(spark, data_dir))
+    edges = keyword_job.edges_from_candidates(cleaned(spark, data_dir))
     return graph.pagerank_until_stable(edges, max_iterations=100, tolerance=1e-9)
 
 
 def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.keywords_from_candidates(cleaned(spark, data_dir))
+    return keyword_job.keywords_from_candidates(cleaned(spark, data_dir))
 
 
 def keyword_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def unscored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     words = seq.groupBy("doc_id", "word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("pos").alias("first_pos")
     )
-    scores = pipeline.scores_from_candidates(seq)
+    scores = keyword_job.scores_from_candidates(seq)
     return words.join(scores.select("doc_id", "word"), ["doc_id", "word"], "left_anti")
 
 

@@ -15,7 +15,7 @@ from keygraph.functions.text import lines_of, tokens_of
 from keygraph.operators import graph, tagging
 from keygraph.operators.text import split_lines as split_lines_op
 from keygraph.operators.text import tokenize as tokenize_op
-from keygraph.plans import pipeline
+from keygraph.plans import keyword_job
 from keygraph.plans.files_job import refresh_files_job, run_files_job
 from keygraph.plans.tables import LISTING_ROOT, load
 from keygraph.session import materialize, scratch_dir
@@ -58,24 +58,24 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_tag_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token tagged by the lookup tagger."""
-    tagged = pipeline.tag_documents(read_corpus(spark, data_dir), lexicon=_lexicon(spark, data_dir))
+    tagged = keyword_job.tag_documents(read_corpus(spark, data_dir), lexicon=_lexicon(spark, data_dir))
     return tagged.select("doc_id", "line_no", "tok_no", "token", "tag")
 
 
 def pos_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token tagged by the weight model."""
-    tagged = pipeline.tag_documents(read_corpus(spark, data_dir), weights=_weights(spark, data_dir))
+    tagged = keyword_job.tag_documents(read_corpus(spark, data_dir), weights=_weights(spark, data_dir))
     return tagged.select("doc_id", "line_no", "tok_no", "token", "tag")
 
 
 def _lexicon_keywords(spark: SparkSession, data_dir: str):
     lex = tagging.clean_lexicon(_lexicon(spark, data_dir))
-    return lambda docs: pipeline.extract_keywords(docs, lexicon=lex)
+    return lambda docs: keyword_job.extract_keywords(docs, lexicon=lex)
 
 
 def _model_keywords(spark: SparkSession, data_dir: str):
     weights = tagging.clean_tag_weights(_weights(spark, data_dir))
-    return lambda docs: pipeline.extract_keywords(docs, weights=weights)
+    return lambda docs: keyword_job.extract_keywords(docs, weights=weights)
 
 
 def _files_job(spark: SparkSession, docs: DataFrame, keywords_of, name: str) -> DataFrame:
@@ -148,7 +148,7 @@ def keyword_changes_between_versions(spark: SparkSession, data_dir: str) -> Data
         "doc_id", F.col("_v").alias("version"), corpus.decode_text(F.col("_bytes")).alias("text")
     )
     lex = tagging.clean_lexicon(_lexicon(spark, data_dir))
-    kw = pipeline.extract_keywords(docs, lexicon=lex, keys=("doc_id", "version"))
+    kw = keyword_job.extract_keywords(docs, lexicon=lex, keys=("doc_id", "version"))
     per_word = kw.groupBy("doc_id", "word").agg(
         F.min("version").alias("_first"), F.count(F.lit(1)).alias("_in")
     )
@@ -190,12 +190,12 @@ def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(lines_of(F.col("text"))).cast("long").alias("lines"),
         F.aggregate(line_arrays, F.lit(0).cast("long"), lambda acc, n: acc + n).alias("tokens"),
     )
-    cands = pipeline.candidates_from_documents(docs, lexicon=_lexicon(spark, data_dir))
+    cands = keyword_job.candidates_from_documents(docs, lexicon=_lexicon(spark, data_dir))
     cand_counts = cands.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("candidates"), F.count_distinct("word").alias("distinct_candidates")
     )
     edge_counts = (
-        pipeline.edges_from_candidates(cands).groupBy("doc_id").agg(F.count(F.lit(1)).alias("edges"))
+        keyword_job.edges_from_candidates(cands).groupBy("doc_id").agg(F.count(F.lit(1)).alias("edges"))
     )
     out = sizes.join(cand_counts, "doc_id", "left").join(edge_counts, "doc_id", "left")
     return out.select(

@@ -1,7 +1,7 @@
 """The folder job: documents in, one keyword file per document out.
 
 ``run_files_job`` computes keywords for a set of documents, stores the rows as
-a table and writes the output files from that stored table, so the pipeline
+a table and writes the output files from that stored table, so the job
 runs once.  It can work in chunks (documents split by a hash of ``doc_id``)
 and record each finished chunk in a progress folder; started again with the
 same arguments it skips finished chunks, rewrites files of a chunk whose rows

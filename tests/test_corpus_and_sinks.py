@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from keygraph.operators import tagging
-from keygraph.plans import pipeline
+from keygraph.plans import keyword_job
 from keygraph.plans.files_job import run_files_job
 from keygraph.sinks.keywords import write_keyword_files
 from keygraph.sources import corpus
@@ -103,7 +103,7 @@ def test_keyword_files_layout_rerun_and_other_files(spark):
         "doc_id string, text string",
     )
     lex = _lexicon(spark)
-    kw = pipeline.extract_keywords(docs, lexicon=lex)
+    kw = keyword_job.extract_keywords(docs, lexicon=lex)
     assert write_keyword_files(kw, docs, out) == 2
     with open(os.path.join(out, "f1.txt"), encoding="utf-8") as f:
         assert f.read() == "text\ngraph\nmodel\nsparse\nlarge\n"
@@ -126,7 +126,7 @@ def test_resumed_job_equals_one_run(spark):
     lex = _lexicon(spark)
 
     def keywords_of(frame):
-        return pipeline.extract_keywords(frame, lexicon=lex)
+        return keyword_job.extract_keywords(frame, lexicon=lex)
 
     one_out, one_progress = tempfile.mkdtemp(), tempfile.mkdtemp()
     whole = sorted(tuple(r) for r in run_files_job(docs, keywords_of, one_out, one_progress, chunks=3).collect())

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from keygraph.operators import graph
 from keygraph.operators.ranking import order_by_score, top_k
-from keygraph.plans import pipeline
-from tests import reference_model as model
+from keygraph.plans import keyword_job
+from tests import exact_model as model
 
 SCHEMA = "doc_id long, pos int, word string"
 
@@ -74,7 +74,7 @@ words_strategy = st.lists(st.sampled_from(["a", "b", "c", "d", "E", "e"]), min_s
 @given(docs=st.lists(words_strategy, min_size=1, max_size=4), window=st.integers(1, 5), iterations=st.integers(0, 4))
 def test_scores_match_exact_model(spark, docs, window, iterations):
     cands = candidates(spark, dict(enumerate(docs)))
-    ranks = pipeline.scores_from_candidates(cands, window, iterations).collect()
+    ranks = keyword_job.scores_from_candidates(cands, window, iterations).collect()
     got = {(r.doc_id, r.word): r.score for r in ranks}
     expected = {
         (d, w): float(s)
@@ -92,10 +92,12 @@ def test_scores_match_exact_model(spark, docs, window, iterations):
 def test_documents_are_independent_and_topk_is_a_prefix(spark, docs, k):
     cands = candidates(spark, dict(enumerate(docs)))
     alone = candidates(spark, {0: docs[0]})
-    rows = lambda df: sorted((r.doc_id, r.rank, r.word) for r in df.collect())
-    all_k = rows(pipeline.keywords_from_candidates(cands, 3, 2, k))
-    all_k1 = rows(pipeline.keywords_from_candidates(cands.repartition(3), 3, 2, k + 1))
-    assert [r for r in all_k if r[0] == 0] == rows(pipeline.keywords_from_candidates(alone, 3, 2, k))
+    def rows(df):
+        return sorted((r.doc_id, r.rank, r.word) for r in df.collect())
+
+    all_k = rows(keyword_job.keywords_from_candidates(cands, 3, 2, k))
+    all_k1 = rows(keyword_job.keywords_from_candidates(cands.repartition(3), 3, 2, k + 1))
+    assert [r for r in all_k if r[0] == 0] == rows(keyword_job.keywords_from_candidates(alone, 3, 2, k))
     assert set(all_k) <= set(all_k1)
     for d, words in enumerate(docs):
         expected = [w for w, _ in model.keywords(words, 3, 2, k)]
@@ -104,7 +106,7 @@ def test_documents_are_independent_and_topk_is_a_prefix(spark, docs, k):
 
 def test_order_by_score_ranks_every_word(spark):
     cands = candidates(spark, {1: "a b a b a c".split(), 2: "q r s q".split()})
-    ranks = pipeline.scores_from_candidates(cands, 2, 2)
+    ranks = keyword_job.scores_from_candidates(cands, 2, 2)
     ordered = order_by_score(ranks).orderBy("doc_id", "rank").collect()
     assert [(r.doc_id, r.rank, r.word) for r in ordered if r.doc_id == 1] == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c")]
     assert ordered and all(r.rank >= 1 for r in ordered)
@@ -121,7 +123,7 @@ def test_one_graph_without_keys(spark):
 
 def test_until_stable_stops_each_document(spark):
     cands = candidates(spark, {1: "a b c a".split(), 2: "a b c d".split()})
-    edges = pipeline.edges_from_candidates(cands, 2)
+    edges = keyword_job.edges_from_candidates(cands, 2)
     rows = graph.pagerank_until_stable(edges, max_iterations=100).collect()
     cycle = {r.word: (r.score, r.iterations) for r in rows if r.doc_id == 1}
     assert cycle == {"a": (1.0, 1), "b": (1.0, 1), "c": (1.0, 1)}

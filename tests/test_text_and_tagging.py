@@ -6,7 +6,7 @@ import pytest
 
 from keygraph.operators import tagging
 from keygraph.operators.text import split_lines, tokenize
-from keygraph.plans import pipeline
+from keygraph.plans import keyword_job
 
 LINE_CASES = [
     ("one\r\ntwo\rthree\n", ["one", "two", "three"]),
@@ -83,7 +83,7 @@ def test_lookup_tagger_rules(spark):
     lex = spark.createDataFrame([("the", "DT")], "word string, tag string")
     line = "The Data quickly running tested capable Graphs glass 42 ... Big . Fast"
     docs = spark.createDataFrame([(1, line)], "doc_id long, text string")
-    got = [r.tag for r in pipeline.tag_documents(docs, lexicon=lex).orderBy("tok_no").collect()]
+    got = [r.tag for r in keyword_job.tag_documents(docs, lexicon=lex).orderBy("tok_no").collect()]
     assert got == ["DT", "NNP", "RB", "VBG", "VBN", "JJ", "NNP", "NN", "CD", "SYM", "NNP", "SYM", "NN"]
 
 
@@ -95,7 +95,7 @@ def test_model_tagger(spark):
         "feature string, tag string, weight double",
     )
     docs = spark.createDataFrame([(1, "the run\nto run\nrun")], "doc_id long, text string")
-    got = [(r.line_no, r.tag) for r in pipeline.tag_documents(docs, weights=weights).orderBy("line_no", "tok_no").collect()]
+    got = [(r.line_no, r.tag) for r in keyword_job.tag_documents(docs, weights=weights).orderBy("line_no", "tok_no").collect()]
     assert got == [(0, "DT"), (0, "NN"), (1, "TO"), (1, "VB"), (2, "NN")]
 
 
@@ -114,7 +114,7 @@ def test_whole_job(spark, window, iterations, expected):
         "word string, tag string",
     )
     docs = spark.createDataFrame([(1, END_TO_END), (2, None), (3, "")], "doc_id long, text string")
-    got = pipeline.extract_keywords(docs, lexicon=lex, window=window, iterations=iterations).orderBy("rank").collect()
+    got = keyword_job.extract_keywords(docs, lexicon=lex, window=window, iterations=iterations).orderBy("rank").collect()
     assert {r.doc_id for r in got} == {1}
     assert [r.word for r in got] == [w for w, _ in expected]
     for row, (_, score) in zip(got, expected):
