@@ -159,7 +159,12 @@ def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = (
     )
     scored = ctx
     for slot in MODEL_FEATURES:
-        side = maps.select(F.col("feature").alias(f"_f_{slot}"), F.col("_m").alias(f"_m_{slot}"))
+        source = maps
+        if slot == "bias":
+            # Every token matches the one ``bias`` row (one row per feature after
+            # the grouping above), so it is broadcast even when the table is not.
+            source = F.broadcast(maps.where(F.col("feature") == "bias"))
+        side = source.select(F.col("feature").alias(f"_f_{slot}"), F.col("_m").alias(f"_m_{slot}"))
         scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
         scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")
 
