@@ -23,7 +23,7 @@ from keygraph.operators.graph import (
     window_pairs,
 )
 from keygraph.operators.ordinal import dense_ordinal
-from keygraph.operators.ranking import order_by_score, sort_by_pair, top_k
+from keygraph.operators.ranking import order_by_score, score_margin, sort_by_pair, top_k
 from keygraph.operators.tagging import (
     clean_lexicon,
     clean_tag_weights,
@@ -48,6 +48,7 @@ __all__ = [
     "pos_tag_lexicon",
     "pos_tag_model",
     "rank_contributions",
+    "score_margin",
     "sort_by_pair",
     "split_lines",
     "tokenize",

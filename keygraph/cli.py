@@ -1,4 +1,6 @@
-"""Command-line job: ``spark-submit -m keygraph.cli IN OUT ITERATIONS WINDOW K --lexicon PATH``.
+"""Command-line job: ``python -m keygraph.cli IN OUT ITERATIONS WINDOW K --lexicon PATH``.
+
+On a cluster: ``spark-submit --py-files keygraph.zip keygraph/cli.py IN OUT ...``.
 
 Positional arguments, in this order: input folder, output folder, number of
 rank iterations, co-occurrence window, number of keywords per document.  The

@@ -57,6 +57,44 @@ def top_k(ranks: DataFrame, k: int, keys: Sequence[str] = ("doc_id",)) -> DataFr
     )
 
 
+def score_margin(ranks: DataFrame, k: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """How clearly each graph's k-th best word beats the best word left out.
+
+    Returns ``(*keys, kth_word, kth_score, next_word, next_score, margin, tie)``
+    for every graph with at least ``k`` scored words.  ``next_*`` is the
+    (k+1)-th word, null when there is none; ``margin`` is ``kth_score -
+    next_score``; ``tie`` is true when the two scores are equal to six
+    decimals, so only the word order decided which one became a keyword.
+    ``k <= 0`` gives no rows.
+    Only the k+1 best rows of each graph are kept before the shuffle.
+    """
+    keys = list(keys)
+    k = int(k)
+    cut = top_k(ranks, k + 1, keys).where(F.col("rank") >= k)
+
+    def at(rank: int, column: str):
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    per_graph = cut.groupBy(*keys).agg(
+        at(k, "word").alias("kth_word"),
+        at(k, "score").alias("kth_score"),
+        at(k + 1, "word").alias("next_word"),
+        at(k + 1, "score").alias("next_score"),
+    )
+    return per_graph.where(F.col("kth_word").isNotNull()).select(
+        *keys,
+        "kth_word",
+        "kth_score",
+        "next_word",
+        "next_score",
+        (F.col("kth_score") - F.col("next_score")).alias("margin"),
+        (
+            F.col("next_score").isNotNull()
+            & (score_key(F.col("kth_score")) == score_key(F.col("next_score")))
+        ).alias("tie"),
+    )
+
+
 def sort_by_pair(df: DataFrame, first: str, second: str, out: str = "ordinal") -> DataFrame:
     """``(out, first, second)``: every row numbered from 1 by ``first``, then ``second``.
 

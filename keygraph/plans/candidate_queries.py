@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keygraph.functions.text import trim_space
 from keygraph.operators import graph
 from keygraph.operators.ranking import order_by_score as rank_all
+from keygraph.operators.ranking import score_margin
 from keygraph.operators.ranking import top_k as top_k_words
 from keygraph.plans import keyword_job
 from keygraph.plans.tables import load
@@ -56,6 +57,11 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_words(_scores(spark, data_dir), K)
 
 
+def keyword_score_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the score gap at the cut between its five keywords and the rest."""
+    return score_margin(_scores(spark, data_dir), K)
+
+
 def keywords_from_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best keywords of each document from its ordered candidate words."""
     return keyword_job.keywords_from_candidates(cleaned(spark, data_dir))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keygraph.operators import graph
-from keygraph.operators.ranking import order_by_score, top_k
+from keygraph.operators.ranking import order_by_score, score_margin, top_k
 from keygraph.plans import keyword_job
 from tests import exact_model as model
 
@@ -128,3 +130,42 @@ def test_until_stable_stops_each_document(spark):
     cycle = {r.word: (r.score, r.iterations) for r in rows if r.doc_id == 1}
     assert cycle == {"a": (1.0, 1), "b": (1.0, 1), "c": (1.0, 1)}
     assert not [r for r in rows if r.doc_id == 2]
+
+
+def test_score_margin_marks_ties_and_missing_next_words(spark):
+    # Window 2, 2 steps: a 0.63875, b 0.575, c 0.575 (see GRAPH_CASES).
+    ranks = keyword_job.scores_from_candidates(candidates(spark, {1: "a b a b a c".split()}), 2, 2)
+
+    def margin(k):
+        return [r.asDict() for r in score_margin(ranks, k).collect()]
+
+    first = margin(1)[0]
+    assert (first["kth_word"], first["next_word"], first["tie"]) == ("a", "b", False)
+    assert first["margin"] == pytest.approx(0.06375, abs=1e-9)
+    second = margin(2)[0]
+    assert (second["kth_word"], second["next_word"], second["tie"]) == ("b", "c", True)
+    assert second["margin"] == pytest.approx(0.0, abs=1e-9)
+    third = margin(3)[0]
+    assert (third["kth_word"], third["next_word"], third["margin"], third["tie"]) == ("c", None, None, False)
+    assert margin(4) == [] and margin(0) == []
+
+
+@settings(max_examples=15, deadline=None)
+@given(docs=st.lists(words_strategy, min_size=1, max_size=4), k=st.integers(1, 4))
+def test_score_margin_matches_exact_model(spark, docs, k):
+    cands = candidates(spark, dict(enumerate(docs)))
+    got = {r.doc_id: r for r in score_margin(keyword_job.scores_from_candidates(cands, 3, 2), k).collect()}
+    for d, words in enumerate(docs):
+        ranked = model.keywords(words, 3, 2, k + 1)
+        if len(ranked) < k:
+            assert d not in got
+            continue
+        row = got[d]
+        assert (row.kth_word, row.kth_score) == (ranked[k - 1][0], pytest.approx(ranked[k - 1][1], abs=1e-9))
+        if len(ranked) == k:
+            assert row.next_word is None and row.margin is None and not row.tie
+        else:
+            assert row.next_word == ranked[k][0]
+            assert row.margin == pytest.approx(ranked[k - 1][1] - ranked[k][1], abs=1e-9)
+            six_places = [math.floor(s * 1e6 + 0.5001) for _, s in ranked[k - 1 : k + 1]]
+            assert row.tie == (six_places[0] == six_places[1])
