@@ -124,6 +124,47 @@ def clean_tag_weights(weights: DataFrame) -> DataFrame:
 MODEL_FEATURES = ("bias", "w", "p", "n", "s3")
 
 
+# Most competing tags for which the model tagger scores with a fixed tag list;
+# above it, tags are read from per-feature maps row by row.
+TAG_LIST_LIMIT = 256
+
+
+def _model_context(tokens: DataFrame, keys: list[str]) -> DataFrame:
+    if "prev_token" in tokens.columns and "next_token" in tokens.columns:
+        return tokens
+    line = Window.partitionBy(*keys, "line_no").orderBy("tok_no")
+    return tokens.withColumn("prev_token", F.lag("token").over(line)).withColumn(
+        "next_token", F.lead("token").over(line)
+    )
+
+
+def _feature_values() -> dict:
+    low = F.lower(F.col("token"))
+    return {
+        "bias": F.lit("bias"),
+        "w": F.concat(F.lit("w="), low),
+        "p": F.concat(F.lit("p="), F.lower(F.col("prev_token"))),
+        "n": F.concat(F.lit("n="), F.lower(F.col("next_token"))),
+        "s3": F.when(F.length(low) >= 3, F.concat(F.lit("s3="), F.substring(low, -3, 3))),
+    }
+
+
+def competing_tags(weights: DataFrame, limit: int = TAG_LIST_LIMIT) -> list[tuple[str, float]] | None:
+    """``(tag, bias weight)`` of every tag with a ``bias`` weight, sorted by tag.
+
+    None when there are more than ``limit`` such tags.  ``weights`` is
+    cleaned, so each tag has one ``bias`` row.
+    """
+    rows = (
+        weights.where((F.col("feature") == "bias") & F.col("tag").isNotNull())
+        .select("tag", "weight")
+        .orderBy("tag")
+        .limit(limit + 1)
+        .collect()
+    )
+    return None if len(rows) > limit else [(r.tag, r.weight) for r in rows]
+
+
 def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``tokens`` plus ``tag``: the tag with the highest summed feature weight.
 
@@ -133,37 +174,65 @@ def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = (
     ``weights`` is a cleaned table (see ``clean_tag_weights``).  Every tag with
     a ``bias`` weight competes; ties go to the smallest tag.
 
-    Each feature's weights become one map from tag to weight, so a token is
-    scored with five broadcast lookups and one array expression, without
-    exploding tokens into per-tag rows.
+    The competing tags are a short list (checked against ``TAG_LIST_LIMIT``).
+    Their bias weights, which every token adds, become constants of the
+    expression, and each other feature's weights become one array aligned
+    with the tag list.  A token is scored with four joins and fixed array
+    reads, all inside generated code, without exploding tokens into per-tag
+    rows.
     """
     keys = list(keys)
-    ctx = tokens
-    if "prev_token" not in ctx.columns or "next_token" not in ctx.columns:
-        line = Window.partitionBy(*keys, "line_no").orderBy("tok_no")
-        ctx = ctx.withColumn("prev_token", F.lag("token").over(line)).withColumn(
-            "next_token", F.lead("token").over(line)
-        )
-    low = F.lower(F.col("token"))
-    feature_values = {
-        "bias": F.lit("bias"),
-        "w": F.concat(F.lit("w="), low),
-        "p": F.concat(F.lit("p="), F.lower(F.col("prev_token"))),
-        "n": F.concat(F.lit("n="), F.lower(F.col("next_token"))),
-        "s3": F.when(F.length(low) >= 3, F.concat(F.lit("s3="), F.substring(low, -3, 3))),
-    }
-    maps = broadcast_if_small(
-        weights.groupBy("feature").agg(
-            F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_m")
-        )
+    tags = competing_tags(weights)
+    if tags is None:
+        return _pos_tag_model_maps(tokens, weights, keys)
+    scored = _model_context(tokens, keys)
+    if not tags:
+        return scored.withColumn("tag", F.lit(None).cast("string"))
+    names = [t for t, _ in tags]
+    per_feature = (
+        weights.where(F.col("tag").isin(*names) & (F.col("feature") != "bias"))
+        .groupBy("feature")
+        .agg(F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_m"))
+        .select("feature", F.array(*[F.col("_m")[F.lit(t)] for t in names]).alias("_a"))
+    )
+    arrays = broadcast_if_small(per_feature)
+    feature_values = _feature_values()
+    slots = MODEL_FEATURES[1:]
+    for slot in slots:
+        side = arrays.select(F.col("feature").alias(f"_f_{slot}"), F.col("_a").alias(f"_a_{slot}"))
+        scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
+        scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")
+
+    # Negated totals, one column per tag.  The best tag has the least value
+    # (NaN counts as the largest, as in Spark's ordering); ties go to the
+    # first, i.e. smallest, tag of the sorted list.
+    def negated_total(i: int, bias: float):
+        total = F.lit(bias)
+        for slot in slots:
+            total = total + F.coalesce(F.get(F.col(f"_a_{slot}"), i), F.lit(0.0))
+        return -total
+
+    totals = [f"_t{i}" for i in range(len(tags))]
+    scored = scored.withColumns({c: negated_total(i, b) for c, (i, (_, b)) in zip(totals, enumerate(tags))})
+    lowest = F.least(*[F.col(c) for c in totals]) if len(totals) > 1 else F.col(totals[0])
+    scored = scored.withColumn("_low", lowest)
+    best = F.coalesce(*[F.when(F.col(c) == F.col("_low"), F.lit(t)) for c, t in zip(totals, names)])
+    helper = [c for slot in slots for c in (f"_k_{slot}", f"_f_{slot}", f"_a_{slot}")]
+    return scored.withColumn("tag", best).drop(*helper, *totals, "_low")
+
+
+def _pos_tag_model_maps(tokens: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+    """``pos_tag_model`` for any number of tags: per-feature maps read row by row."""
+    scored = _model_context(tokens, keys)
+    feature_values = _feature_values()
+    per_feature = weights.groupBy("feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_m")
     )
-    scored = ctx
+    maps = broadcast_if_small(per_feature)
     for slot in MODEL_FEATURES:
         source = maps
         if slot == "bias":
-            # Every token matches the one ``bias`` row (one row per feature after
-            # the grouping above), so it is broadcast even when the table is not.
-            source = F.broadcast(maps.where(F.col("feature") == "bias"))
+            source = F.broadcast(per_feature.where(F.col("feature") == "bias"))
         side = source.select(F.col("feature").alias(f"_f_{slot}"), F.col("_m").alias(f"_m_{slot}"))
         scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
         scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from keygraph.operators import tagging
 from keygraph.operators.text import split_lines, tokenize
@@ -99,6 +100,48 @@ def test_model_tagger(spark):
     assert got == [(0, "DT"), (0, "NN"), (1, "TO"), (1, "VB"), (2, "NN")]
 
 
+def test_model_tagger_paths_agree_on_the_tables(spark, tiny_dir):
+    weights = tagging.clean_tag_weights(spark.read.parquet(f"{tiny_dir}/tag_weights.parquet"))
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text")
+    tokens = tokenize(split_lines(docs), context=True)
+    key = ["doc_id", "line_no", "tok_no"]
+    fast = tagging.pos_tag_model(tokens, weights).select(*key, F.col("tag").alias("fast"))
+    maps = tagging._pos_tag_model_maps(tokens, weights, ["doc_id"]).select(*key, F.col("tag").alias("maps"))
+    both = fast.join(maps, key, "full_outer")
+    assert both.count() == tokens.count()
+    assert both.where(~F.col("fast").eqNullSafe(F.col("maps"))).count() == 0
+
+
+def test_model_tagger_ties_single_and_no_tags(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    tokens = tokenize(split_lines(docs), context=True)
+
+    def tags(rows):
+        weights = spark.createDataFrame(rows, "feature string, tag string, weight double")
+        return [r.tag for r in tagging.pos_tag_model(tokens, weights).orderBy("tok_no").collect()]
+
+    # Equal totals go to the smaller tag; a weight for a tag without bias never competes.
+    assert tags([("bias", "VB", 1.0), ("bias", "NN", 0.0), ("w=a", "NN", 1.0), ("w=b", "XX", 9.0)]) == ["NN", "VB"]
+    assert tags([("bias", "NN", 0.0)]) == ["NN", "NN"]
+    assert tags([("w=a", "NN", 1.0)]) == [None, None]
+
+
+def test_model_tagger_paths_agree_on_odd_weights(spark):
+    docs = spark.createDataFrame([(1, "a b c the"), (2, "b a")], "doc_id long, text string")
+    tokens = tokenize(split_lines(docs), context=True)
+    nan, inf = float("nan"), float("inf")
+    weights = spark.createDataFrame(
+        [("bias", "NN", 0.0), ("bias", "VB", -0.0), ("bias", "JJ", nan), ("w=a", "NN", nan), ("w=b", "VB", 1.0),
+         ("w=b", "NN", 1.0), ("p=a", "JJ", 5.0), ("w=c", "JJ", inf), ("w=c", "NN", inf)],
+        "feature string, tag string, weight double",
+    )
+    key = ["doc_id", "line_no", "tok_no"]
+    fast = [(r.doc_id, r.tok_no, r.tag) for r in tagging.pos_tag_model(tokens, weights).orderBy(*key).collect()]
+    maps = [(r.doc_id, r.tok_no, r.tag) for r in tagging._pos_tag_model_maps(tokens, weights, ["doc_id"]).orderBy(*key).collect()]
+    assert fast == maps
+    assert [t for _, _, t in fast] == ["VB", "NN", "NN", "NN", "NN", "VB"]
+
+
 END_TO_END = "the fast graph engine is a large graph\nthe graph model of sparse text."
 END_TO_END_CASES = [
     (4, 2, [("text", 1.265625), ("graph", 1.02125), ("model", 0.776875), ("sparse", 0.656458333333), ("large", 0.59625)]),
