@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keygraph.llm.common import map_batches, read_table
+from keygraph.llm.common import PieceMemory, map_batches, read_table
 from keygraph.llm.word_pairs_bpe import MergeTable, merge_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Pieces a worker remembers before it starts afresh, and characters of text encoded together.
-REMEMBERED_PIECES = 400_000
+# Characters of text encoded together.
 CHARACTERS_AT_ONCE = 1 << 21
 
 
@@ -48,7 +47,9 @@ class WordEncoder:
         self.rules = Tokenizer.from_str(definition)
         special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self.special = {content: np.array([number], "<u4").tobytes() for content, number in special.items()}
-        self.special_pattern = re.compile("|".join(f"({re.escape(s)})" for s in sorted(special, key=len, reverse=True)) or "(?!)")
+        listed = "|".join(re.escape(content) for content in sorted(special, key=len, reverse=True))
+        self.special_pattern = re.compile(f"({listed or '(?!)'})")
+        self.other_special = any(not content.startswith("<") for content in special)
         self.tokens = dict(enumerate(self.rules.id_to_token(i) for i in range(self.rules.get_vocab_size())))
 
         merges = [merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"]]
@@ -58,32 +59,32 @@ class WordEncoder:
         signs = max((ord(token) for token in vocabulary if len(token) == 1), default=0) + 1
         self.inner = np.array([vocabulary.get(chr(sign), -1) for sign in range(signs)])
         self.last = np.array([vocabulary.get(chr(sign) + self.ending, -1) for sign in range(signs)])
-        self.known: dict[str, bytes] = {"": b""}
+        self.memory = PieceMemory(self._encode_new)
         # Whether a piece of ASCII letters is one word, in lower case.
         self.plain_letters = False
         self.plain_letters = self._words("Xylophone") == ["xylophone"]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encodes pieces of text that are new, all at once."""
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces of text, merged all at once."""
         words: list[str] = []
-        counts: list[int] = []
-        plain: list[str] = []
+        # Per piece, its stretches of words and the special tokens between them.
+        layout: list[list[bytes | tuple[int, int]]] = []
         for piece in pieces:
-            if self.special and self.special_pattern.search(piece):
-                continue
-            found = self._words(piece)
-            words += found
-            counts.append(len(found))
-            plain.append(piece)
+            parts: list[bytes | tuple[int, int]] = []
+            for part in self.special_pattern.split(piece) if "<" in piece or self.other_special else (piece,):
+                if part in self.special:
+                    parts.append(self.special[part])
+                elif part:
+                    first = len(words)
+                    words += self._words(part)
+                    parts.append((first, len(words)))
+            layout.append(parts)
         ids, lengths = self._merged(words)
-        first_word = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
-        first_id = np.concatenate(([0], np.cumsum(lengths)))
-        cuts, content = (4 * first_id[first_word]).tolist(), ids.astype("<u4").tobytes()
-        self.known.update((piece, content[a:b]) for piece, a, b in zip(plain, cuts, cuts[1:], strict=False))
-        for piece in pieces.difference(plain):
-            parts = [part for part in self.special_pattern.split(piece) if part]
-            self._learn({part for part in parts if part not in self.special and part not in self.known})
-            self.known[piece] = b"".join(self.special.get(part) or self.known[part] for part in parts)
+        cuts, content = (4 * np.concatenate(([0], np.cumsum(lengths)))).tolist(), ids.astype("<u4").tobytes()
+        return [
+            b"".join([part if isinstance(part, bytes) else content[cuts[part[0]] : cuts[part[1]]] for part in parts])
+            for parts in layout
+        ]
 
     def _words(self, piece: str) -> list[str]:
         """The words of a piece, in the signs that stand for bytes."""
@@ -104,14 +105,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned numbers of 32 bits."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        pieces = set().union(*cut)
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {"": b""}
-            new = pieces - {""}
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        known = self.memory.recall(set().union(*cut))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids joined by spaces, special tokens included."""

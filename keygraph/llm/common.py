@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,3 +49,27 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
             )
 
     return df.mapInArrow(run, schema)
+
+
+class PieceMemory:
+    """What pieces of text were encoded to, in two generations of bounded size.
+
+    When the younger generation is full it becomes the older one, and pieces
+    that are asked for again move back.  Common pieces stay, rare ones go.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
+        self.learn, self.limit = learn, limit
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def recall(self, pieces: set[str]) -> dict[str, bytes]:
+        """A dictionary that holds at least ``pieces``; good until the next call."""
+        missing = pieces.difference(self.young)
+        if len(self.young) + len(missing) > self.limit:
+            self.young, self.old, missing = {}, self.young, pieces
+        again = missing.intersection(self.old)
+        self.young.update((piece, self.old[piece]) for piece in again)
+        new = list(missing.difference(again))
+        self.young.update(zip(new, self.learn(new), strict=True))
+        return self.young

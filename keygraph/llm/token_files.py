@@ -31,15 +31,12 @@ from tokenizers import Tokenizer
 
 from keygraph.llm import simple8b
 from keygraph.llm.bpe import text_slices, tokenizer_text
-from keygraph.llm.common import map_batches, read_table
+from keygraph.llm.common import PieceMemory, map_batches, read_table
 from keygraph.session import scratch_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
-# Pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
-
 # A space before a visible sign always begins a token, so a text can be cut there.
 CUT = re.compile(r" (?=\S)")
 UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
@@ -53,7 +50,7 @@ class PieceEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.memory = PieceMemory(lambda pieces: self._encode_new([" " + piece for piece in pieces]))
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -64,13 +61,8 @@ class PieceEncoder:
         cut = [CUT.split(text) if UNEVEN_SPACE.search(text) else text.split(" ") for text in texts]
         # The first piece of a text is the only one without a space before it.
         heads = self._encode_new([pieces.pop(0) for pieces in cut])
-        pieces = set().union(*cut)
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known, new = {}, pieces
-        listed = list(new)
-        self.known.update(zip(listed, self._encode_new([" " + piece for piece in listed]), strict=True))
-        return [head + b"".join(map(self.known.__getitem__, own)) for head, own in zip(heads, cut, strict=True)]
+        known = self.memory.recall(set().union(*cut))
+        return [head + b"".join(map(known.__getitem__, own)) for head, own in zip(heads, cut, strict=True)]
 
 
 @lru_cache(maxsize=1)
