@@ -39,6 +39,7 @@ SHARD_BYTES = 2 << 20
 # A segment starts at most this many strings; it is packed into the low bits of its place.
 MOST_STARTS, START_BITS = 1023, 10
 
+# Stands for a null id, which thereby comes first.
 NO_ID = -(1 << 63)
 
 
@@ -315,7 +316,7 @@ def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             rows = batch.slice(start, 256)
-            out = {"doc_id": rows.column("doc_id").to_pylist(), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
+            out = {"doc": rows.column("doc").to_pylist(), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
             for text, marks in zip(rows.column("text").to_pylist(), rows.column("marks"), strict=True):
                 text, marks = text or b"", marks.values
                 first, size = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -347,10 +348,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc")
     repeated_ids = docs.groupBy(key).count().where("count > 1").limit(1).count()
     tie = (F.xxhash64("text") if repeated_ids else F.lit(0).cast("long")).alias("tie")
-    texts = docs.select(F.col("doc_id").cast("long"), key, tie, F.col("text").cast("string").cast("binary").alias("text"))
-    distinct = texts.select("doc", "tie", "text")
+    # Both joins below take the same columns, so that Spark shuffles the texts once and reads them twice.
+    texts = docs.select(key, tie, F.col("text").cast("string").cast("binary").alias("text"))
     segments = map_batches(
-        distinct, document_segments, "anchor long, content long, doc long, tie long, place long, known boolean"
+        texts, document_segments, "anchor long, content long, doc long, tie long, place long, known boolean"
     )
     found = map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "tie", "place"),
@@ -359,7 +360,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     asked = found.groupBy("doc", "tie").agg(F.collect_list(F.struct("place", "anchor", "shard")).alias("segments"))
     to_compare = map_batches(
-        texts.join(asked, ["doc", "tie"], "left").select("doc", "tie", "text", "segments"),
+        texts.join(asked, ["doc", "tie"], "left"),
         segment_texts,
         "anchor long, shard long, doc long, tie long, first long, count long, text binary",
     )
@@ -374,11 +375,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "doc long, tie long, first long, count long",
     )
     marks = merged.groupBy("doc", "tie").agg(F.collect_list(F.struct("first", "count")).alias("marks"))
-    return map_batches(
-        texts.join(marks, ["doc", "tie"], "left").select("doc_id", "text", "marks"),
+    cut = map_batches(
+        texts.join(marks, ["doc", "tie"], "left"),
         cut_documents,
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
+        "doc long, n_bytes long, n_removed long, n_spans long, kept binary",
     )
+    return cut.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
