@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -77,18 +76,15 @@ def text_signs(text: str | None) -> set[str]:
     return signs
 
 
-def _entries(rows: list[set[str]], place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Which row holds which of the placed signs, as two arrays of equal length."""
-    held = [[place[sign] for sign in row & place.keys()] for row in rows]
-    columns = np.fromiter((at for row in held for at in row), np.int64)
-    return np.repeat(np.arange(len(rows)), [len(row) for row in held]), columns
+def _entries(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The signs of all texts, and which text holds which sign, as two arrays of equal length."""
+    numbers: dict[str, int] = {}
+    held = [np.fromiter((numbers.setdefault(sign, len(numbers)) for sign in text_signs(text)), np.int32) for text in texts]
+    return list(numbers), np.repeat(np.arange(len(held)), [len(row) for row in held]), np.concatenate([[], *held]).astype(int)
 
 
-def _screened(rows: list[set[str]], labels: np.ndarray) -> list[str]:
+def _screened(names: list[str], row_of: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> list[int]:
     """The signs whose frequency differs most between rows with and without some fault, beyond chance."""
-    counts = Counter(sign for row in rows for sign in row)
-    names = [sign for sign, count in counts.items() if count >= LEAST_ROWS]
-    row_of, columns = _entries(rows, {sign: at for at, sign in enumerate(names)})
     strongest = np.zeros(len(names))
     for fault in labels.T:
         known = ~np.isnan(fault)
@@ -99,8 +95,9 @@ def _screened(rows: list[set[str]], labels: np.ndarray) -> list[str]:
         with_fault = np.bincount(columns, np.where(known, fault, 0.0)[row_of], len(names))
         spread = np.sqrt(count * share * (1 - share)) + 1e-9
         strongest = np.maximum(strongest, np.abs(with_fault - count * share) / spread)
-    best = sorted(range(len(names)), key=lambda at: (-strongest[at], names[at]))[:MOST_SIGNS]
-    return [names[at] for at in best if strongest[at] > LEAST_DEVIATION]
+    rows = np.bincount(columns, minlength=len(names))
+    beyond = np.flatnonzero((strongest > LEAST_DEVIATION) & (rows >= LEAST_ROWS)).tolist()
+    return sorted(beyond, key=lambda at: (-strongest[at], names[at]))[:MOST_SIGNS]
 
 
 def fit_text_model(texts: list[str | None], labels: np.ndarray, steps: int = 200, penalty: float = 1e-5) -> TextModel:
@@ -108,9 +105,12 @@ def fit_text_model(texts: list[str | None], labels: np.ndarray, steps: int = 200
 
     A column without both values gets no weights, only its rate.
     """
-    rows = [text_signs(text) for text in texts]
-    chosen = _screened(rows, labels) if len(rows) else []
-    row_of, columns = _entries(rows, {sign: at for at, sign in enumerate(chosen)})
+    names, row_of, columns = _entries(texts)
+    screened = _screened(names, row_of, columns, labels)
+    chosen, place = [names[at] for at in screened], np.full(len(names), -1)
+    place[screened] = np.arange(len(screened))
+    used = place[columns] >= 0
+    row_of, columns = row_of[used], place[columns[used]]
     weights, intercepts, rates = np.zeros((len(chosen), labels.shape[1])), [], []
     for number, fault in enumerate(labels.T):
         known = ~np.isnan(fault)
@@ -122,7 +122,7 @@ def fit_text_model(texts: list[str | None], labels: np.ndarray, steps: int = 200
             target, gain = np.where(known, fault, 0.0), known / known.sum()
             mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
             for step in range(1, steps + 1):
-                logits = intercept + np.bincount(row_of, w[columns], len(rows))
+                logits = intercept + np.bincount(row_of, w[columns], len(texts))
                 error = gain * (1 / (1 + np.exp(-logits.clip(-30, 30))) - target)
                 slope = np.append(np.bincount(columns, error[row_of], len(chosen)) + penalty * w, error.sum())
                 mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
