@@ -39,8 +39,14 @@ END_ID = 2
 
 # A space before a visible sign always begins a token, so a text can be cut there.
 CUT = re.compile(r" (?=\S)")
+# How byte-level vocabularies write a space.
+SPACE_SIGN = "\u0120"
 UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
 
+# Pieces encoded as one text, and pieces remembered in each of two generations.
+PIECES_AT_ONCE, PIECES_HELD = 10_000, 800_000
+MARKS = ".,"
+
 LONG = np.dtype("<i8")
 
 
@@ -50,7 +56,40 @@ class PieceEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.memory = PieceMemory(lambda pieces: self._encode_new([" " + piece for piece in pieces]))
+        self.memory = PieceMemory(self._encode_pieces, limit=PIECES_HELD)
+        self.marks = dict(zip(MARKS, self._encode_new(list(MARKS)), strict=True))
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_with_space[[number for token, number in vocabulary.items() if token.startswith(SPACE_SIGN)]] = True
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that each follow a space; a word with a mark at its end is that word and the mark."""
+        words = [piece[:-1] if piece[-1:] in self.marks and piece[:-1].isalpha() else piece for piece in pieces]
+        young, old = self.memory.young, self.memory.old
+        new = [word for word in set(words) if word not in young and word not in old]
+        encoded = dict(zip(new, self._encode_words(new), strict=True))
+        found = (encoded.get(word) or young.get(word) or old[word] for word in words)
+        return [
+            ids if len(word) == len(piece) else ids + self.marks[piece[-1]]
+            for piece, word, ids in zip(pieces, words, found, strict=True)
+        ]
+
+    def _encode_words(self, pieces: list[str]) -> Iterator[bytes]:
+        """The same for pieces of any kind.
+
+        Pieces without other spaces are encoded as one text, in which every
+        token that begins with a space begins a piece.
+        """
+        plain = [" " not in piece and piece.strip() == piece != "" for piece in pieces]
+        together = [piece for piece, is_plain in zip(pieces, plain, strict=True) if is_plain]
+        others = iter(self._encode_new([" " + piece for piece, is_plain in zip(pieces, plain, strict=True) if not is_plain]))
+        found: list[bytes] = []
+        for at in range(0, len(together), PIECES_AT_ONCE):
+            (encoded,) = self._encode_new([" " + " ".join(together[at : at + PIECES_AT_ONCE])])
+            cuts = (4 * np.flatnonzero(self.begins_with_space[np.frombuffer(encoded, "<u4")])).tolist()
+            found += [encoded[a:b] for a, b in zip(cuts, [*cuts[1:], len(encoded)], strict=True)]
+        own = iter(found)
+        return (next(own if is_plain else others) for is_plain in plain)
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
