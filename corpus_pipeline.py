@@ -58,8 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (little-endian unsigned numbers of 32 bits), their count, and the text they decode to."""
-    definition = bpe.tokenizer_text(bpe.WORD_TOKENIZER)
-    tokens = bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    tokens = bpe.round_trip(docs, bpe.tokenizer_text(bpe.WORD_TOKENIZER))
     return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("text").alias("decoded"))
 
 

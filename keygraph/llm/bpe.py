@@ -26,7 +26,7 @@ from keygraph.llm.word_pairs_bpe import MergeTable, merge_words
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Characters of text encoded together.
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -165,10 +165,29 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id, ids, text`` of every row: its token ids and the text they decode to.
+
+    The same as encoding and then decoding, in one pass: a task then needs one
+    Python process, and one copy of the vocabulary and of remembered pieces.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        encoder = _encoder(definition)
+        for batch in batches:
+            docs_here, at = batch.column(0).to_pylist(), 0
+            for texts in text_slices(batch.column(1).to_pylist()):
+                ids = encoder.encode(texts)
+                yield {"doc_id": docs_here[at : at + len(texts)], "ids": ids, "text": [encoder.decode(own) for own in ids]}
+                at += len(texts)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_batches(texts, run, "doc_id long, ids binary, text string")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole documents table encoded and decoded again, as counts and digests."""
-    definition = tokenizer_text(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), definition), definition)
+    decoded = round_trip(read_table(spark, data_dir, "documents"), tokenizer_text(WORD_TOKENIZER))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
