@@ -21,6 +21,7 @@ TOKEN_PATTERN = r"\p{L}+|\p{Nd}+|([^\p{L}\p{Nd}\p{Z}\t-\r\x1c-\x1f])\1*"
 # Surrounding white space of a word, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+
 # Scores are compared to six decimals.  Plain rounding is unstable for scores
 # that sit on a rounding midpoint, where summation order decides the result;
 # the small bias above one half keeps such scores on one side.
@@ -51,3 +52,8 @@ def norm_tag(tag: Column) -> Column:
 def score_key(score: Column) -> Column:
     """The score compared to six decimals, as a long: floor(score * 1e6 + 0.5001)."""
     return F.floor(score * F.lit(SCORE_SCALE) + F.lit(SCORE_BIAS)).cast("long")
+
+
+def utc_date(timestamp) -> Column:
+    """The date of a timestamp in UTC, whatever time zone the session uses."""
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))

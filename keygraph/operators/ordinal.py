@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 DIGIT_BITS = 16
 _DIGIT_MASK = (1 << DIGIT_BITS) - 1
+_SIGN_BIT = 1 << (DIGIT_BITS - 1)
 # Groups with more rows than this are numbered block-wise; smaller groups are
 # numbered by one window per group, which a single task handles easily.
 GROUP_ROW_LIMIT = 2_000_000
@@ -54,7 +55,7 @@ def dense_ordinal(
 ) -> DataFrame:
     """Number the rows of each ``keys`` group ``start, start+1, ...`` by ``order``.
 
-    ``order`` names non-negative integral columns, most significant first;
+    ``order`` names integral columns, most significant first, null before any number;
     ``ties`` orders rows equal in all of them.  Groups of at most
     ``group_limit`` rows are numbered with one window per group; larger
     ("hot") groups are found with one partially aggregated count and numbered
@@ -100,7 +101,10 @@ def blocked_ordinal(
         n = _digit_count(types[name])
         col = F.col(name).cast("long")
         for i in range(n - 1, -1, -1):
-            digit_exprs.append(F.shiftright(col, DIGIT_BITS * i).bitwiseAND(_DIGIT_MASK).cast("int"))
+            digit = F.shiftright(col, DIGIT_BITS * i).bitwiseAND(_DIGIT_MASK)
+            # The highest digit holds the sign; turned round, negative keys come first.
+            digit = digit.bitwiseXOR(F.lit(_SIGN_BIT)) if i == n - 1 else digit
+            digit_exprs.append(F.coalesce(digit, F.lit(-1)).cast("int"))
     digits = [f"_od{i}" for i in range(len(digit_exprs))]
     rows = df.withColumns(dict(zip(digits, digit_exprs)))
     if len(order) == 1:

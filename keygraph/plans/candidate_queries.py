@@ -173,14 +173,12 @@ def documents_sharing_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate words that the fixed-step recursion drops from their document's scores.
 
-    One row per (doc_id, word) with the word's occurrences in the sequence and
-    its first position.  A word is dropped when no scored word sends it
+    One row per (doc_id, word) with the word's occurrences in the sequence.
+    A word is dropped when no scored word sends it
     anything in the last step (or it never had a neighbour).
     """
     seq = cleaned(spark, data_dir)
-    words = seq.groupBy("doc_id", "word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.min("pos").alias("first_pos")
-    )
+    words = seq.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     scores = keyword_job.scores_from_candidates(seq)
     return words.join(scores.select("doc_id", "word"), ["doc_id", "word"], "left_anti")
 

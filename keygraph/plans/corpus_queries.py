@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keygraph.functions.text import lines_of, tokens_of
+from keygraph.functions.text import lines_of, tokens_of, utc_date
 from keygraph.operators import graph, tagging
 from keygraph.operators.text import split_lines as split_lines_op
 from keygraph.operators.text import tokenize as tokenize_op
@@ -126,7 +126,7 @@ def keyword_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = corpus.read_corpus_versions(listing(spark, data_dir), LISTING_ROOT)
     docs = materialize(versions)
     kw = _lexicon_keywords(spark, data_dir)(docs.select("doc_id", "text"))
-    month = F.trunc(F.to_date("modificationTime"), "month")
+    month = F.trunc(utc_date("modificationTime"), "month")
     dated = kw.join(docs.select("doc_id", month.alias("month")), "doc_id")
     counts = dated.groupBy("month", "word").agg(F.count(F.lit(1)).alias("documents"))
     return _top_words_per_group(counts, "month", 10)
@@ -223,7 +223,7 @@ def keywords_submit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, args, listing=listing(spark, data_dir), lexicon=_lexicon(spark, data_dir))
 
 
-REFRESH_CUTOFF = "2026-07-01"
+REFRESH_CUTOFF = "2026-07-01 00:00:00 UTC"
 
 
 def keywords_refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,13 +253,14 @@ def keywords_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_keywords_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The output layout read back: ``(doc_id, body)`` of every file the folder job writes."""
+    """The output layout read back: ``(file_name, file_text)`` of every file the folder job writes.
+
+    Spark's file source passes over empty files.  Those of documents without
+    keywords are empty, and get their rows from the list of documents.
+    """
     out_dir = scratch_dir(spark, "keyword-files")
-    run_files_job(read_corpus(spark, data_dir), _lexicon_keywords(spark, data_dir), out_dir)
-    written = corpus.listing_from_folder(spark, out_dir, recursive=True)
-    root = (out_dir if out_dir.startswith("file:") else "file:" + out_dir).rstrip("/") + "/"
-    # Read every file back, empty ones included.
-    return written.select(
-        corpus.decode_name(F.substring(F.col("path"), len(root) + 1, 1 << 30)).alias("doc_id"),
-        corpus.decode_text(F.col("content")).alias("body"),
-    )
+    docs = materialize(read_corpus(spark, data_dir))
+    run_files_job(docs, _lexicon_keywords(spark, data_dir), out_dir)
+    written = corpus.read_listing(corpus.listing_from_folder(spark, out_dir, recursive=True), out_dir)
+    names = docs.select(F.col("doc_id").alias("file_name"))
+    return names.join(written, "file_name", "left").select("file_name", F.coalesce("file_text", F.lit("")).alias("file_text"))

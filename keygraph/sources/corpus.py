@@ -64,16 +64,23 @@ def listing_from_folder(spark: SparkSession, path: str, recursive: bool = True)
         listing = reader.option("recursiveFileLookup", "true").load(path)
     else:
         listing = reader.load(path.rstrip("/") + "/*")
-    listing = listing.select("path", "modificationTime", "length", "content")
+    # Listings hold encoded names, and Spark reports plain ones: a name's own percent sign must outlive the decoding.
+    listing = listing.select(F.replace("path", F.lit("%"), F.lit("%25")).alias("path"), "modificationTime", "length", "content")
     if not recursive:
         folder = _folder_uri(listing, path)
         listing = listing.where(F.col("path").startswith(folder) & ~_relative(F.col("path"), folder).contains("/"))
     return listing
 
 
+def read_listing(listing: DataFrame, folder: str) -> DataFrame:
+    """``(file_name, file_text)`` of every file of a live listing, names relative to the folder."""
+    name = decode_name(_relative(F.col("path"), _folder_uri(listing, folder)))
+    return listing.select(name.alias("file_name"), decode_text(F.col("content")).alias("file_text"))
+
+
 def _folder_uri(listing: DataFrame, path: str) -> str:
     # binaryFile reports qualified URIs (file:/x/y); accept a plain path too.
-    path = path.rstrip("/") + "/"
+    path = path.replace("%", "%25").rstrip("/") + "/"
     if "://" in path or path.startswith("file:"):
         return path.replace("file:///", "file:/")
     return "file:" + path
@@ -131,7 +138,7 @@ def decompressed(entries: DataFrame) -> DataFrame:
     Only ``.gz`` rows go through Python; the rest stay in the JVM.
     """
     ship_package(entries.sparkSession)
-    is_gz = F.lower(F.col("path")).endswith(".gz")
+    is_gz = F.col("path").endswith(".gz")
     plain = entries.where(~is_gz).withColumn("_bytes", F.col("content"))
     packed = entries.where(is_gz).withColumn("_bytes", gunzip(F.col("content")))
     return plain.unionByName(packed)

@@ -139,3 +139,34 @@ def test_resumed_job_equals_one_run(spark):
     for name in os.listdir(out):
         with open(os.path.join(out, name)) as a, open(os.path.join(one_out, name)) as b:
             assert a.read() == b.read()
+
+
+def test_names_of_a_live_folder_are_kept(spark, tmp_path):
+    folder = tmp_path / "50% off"
+    folder.mkdir()
+    for name in ("p%41.txt", "pA.txt", "a b+c.txt"):
+        (folder / name).write_text(name)
+    for path in (str(folder), f"file://{folder}"):
+        read = corpus.read_listing(corpus.listing_from_folder(spark, path), path)
+        assert {row.file_name: row.file_text for row in read.collect()} == {n: n for n in ("p%41.txt", "pA.txt", "a b+c.txt")}
+
+
+def test_dates_are_those_of_utc_in_any_session(spark):
+    from keygraph.functions.text import utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("SELECT timestamp'2026-05-01 00:30:00 UTC' AS t").select(utc_date("t").alias("day")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert str(row.day) == "2026-05-01"
+
+
+def test_every_document_has_a_keyword_file(spark, small_dir):
+    from keygraph.plans import corpus_queries
+
+    files = {row.file_name: row.file_text for row in corpus_queries.write_keywords_files(spark, small_dir).collect()}
+    assert set(files) == {row.doc_id for row in corpus_queries.read_corpus(spark, small_dir).collect()}
+    assert "" in files.values()
+    assert all(text == "" or text.endswith("\n") for text in files.values())

@@ -37,3 +37,11 @@ def test_long_order_key_and_start(spark):
     df = spark.createDataFrame([(1, v) for v in (5, (1 << 40) + 1, 3, (1 << 62))], "g long, v long")
     got = sorted((r.v, r.rank) for r in blocked_ordinal(df, ["g"], ["v"], out="rank", start=1).collect())
     assert got == [(3, 1), (5, 2), ((1 << 40) + 1, 3), (1 << 62, 4)]
+
+
+def test_negative_and_null_keys_in_groups_of_any_size(spark):
+    df = spark.createDataFrame([(1, v, v) for v in (-2, 0, 3, None, -70000, 70000)], "g long, v int, w long")
+    for key in ("v", "w"):
+        for limit in (1, 100):
+            got = sorted((r.pos, r[key]) for r in dense_ordinal(df, ["g"], [key], group_limit=limit).collect())
+            assert got == [(0, None), (1, -70000), (2, -2), (3, 0), (4, 3), (5, 70000)]
