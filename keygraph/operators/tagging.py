@@ -203,22 +203,18 @@ def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = (
         scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
         scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")
 
-    # Negated totals, one column per tag.  The best tag has the least value
-    # (NaN counts as the largest, as in Spark's ordering); ties go to the
-    # first, i.e. smallest, tag of the sorted list.
-    def negated_total(i: int, bias: float):
+    # The best tag has the least negated total (NaN counts as the largest, as
+    # in Spark's ordering); ties go to the smallest tag.  Each total stands in
+    # the expression once, so a filter on the tag stays small enough to compile.
+    def candidate(i: int, tag: str, bias: float):
         total = F.lit(bias)
         for slot in slots:
             total = total + F.coalesce(F.get(F.col(f"_a_{slot}"), i), F.lit(0.0))
-        return -total
+        return F.struct((-total).alias("negated"), F.lit(tag).alias("tag"))
 
-    totals = [f"_t{i}" for i in range(len(tags))]
-    scored = scored.withColumns({c: negated_total(i, b) for c, (i, (_, b)) in zip(totals, enumerate(tags))})
-    lowest = F.least(*[F.col(c) for c in totals]) if len(totals) > 1 else F.col(totals[0])
-    scored = scored.withColumn("_low", lowest)
-    best = F.coalesce(*[F.when(F.col(c) == F.col("_low"), F.lit(t)) for c, t in zip(totals, names)])
+    best = F.array_min(F.array(*[candidate(i, tag, bias) for i, (tag, bias) in enumerate(tags)]))["tag"]
     helper = [c for slot in slots for c in (f"_k_{slot}", f"_f_{slot}", f"_a_{slot}")]
-    return scored.withColumn("tag", best).drop(*helper, *totals, "_low")
+    return scored.withColumn("tag", best).drop(*helper)
 
 
 def _pos_tag_model_maps(tokens: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
