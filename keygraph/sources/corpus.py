@@ -135,13 +135,11 @@ def classify_listing(listing: DataFrame, root: str) -> DataFrame:
 def decompressed(entries: DataFrame) -> DataFrame:
     """``entries`` with ``_bytes``: the content, gunzipped for ``.gz`` names.
 
-    Only ``.gz`` rows go through Python; the rest stay in the JVM.
+    Only the content of ``.gz`` rows is sent to Python, and the entries are read once.
     """
     ship_package(entries.sparkSession)
-    is_gz = F.col("path").endswith(".gz")
-    plain = entries.where(~is_gz).withColumn("_bytes", F.col("content"))
-    packed = entries.where(is_gz).withColumn("_bytes", gunzip(F.col("content")))
-    return plain.unionByName(packed)
+    unpacked = gunzip(F.when(F.col("path").endswith(".gz"), F.col("content")))
+    return entries.withColumn("_bytes", F.coalesce(unpacked, F.col("content")))
 
 
 def decode_text(data) -> F.Column:
@@ -201,11 +199,12 @@ def balanced(documents: DataFrame, min_partitions: int | None = None) -> DataFra
     """``documents`` spread over at least ``min_partitions`` partitions.
 
     A table stored as one large row group is read by one task; documents are
-    then redistributed so tokenizing uses every core.  Inputs that already
-    arrive in enough splits are left alone, so large inputs pay no shuffle.
+    then redistributed so tokenizing uses every core.  Inputs of enough files
+    are left alone, so large inputs pay no shuffle.  Partitions are counted
+    only for rows that come from no file: counting runs all shuffles before it.
     """
     spark = documents.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism * 2
-    if documents.rdd.getNumPartitions() >= want:
+    if (len(documents.inputFiles()) or documents.rdd.getNumPartitions()) >= want:
         return documents
     return documents.repartition(want)
