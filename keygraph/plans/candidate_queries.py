@@ -70,16 +70,16 @@ def keywords_from_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keywords_window_sweep(spark: SparkSession, data_dir: str, windows=range(2, 11)) -> DataFrame:
     """Keywords for every window size in ``windows``, computed as one plan.
 
-    Pairs are built once for the largest window; a pair at distance d is an
-    edge of every window larger than d.  The rank recursion then runs once
-    with ``(window, doc_id)`` as the graph key.
+    Pairs are built once for the largest window; a pair whose least distance
+    is d is an edge of every window larger than d.  The rank recursion then
+    runs once with ``(window, doc_id)`` as the graph key.
     """
     windows = sorted(int(w) for w in windows)
     largest = windows[-1]
     pairs = graph.window_pairs(cleaned(spark, data_dir), largest)
     allowed = F.filter(F.array(*[F.lit(w) for w in windows]), lambda w: w > F.col("distance"))
-    tagged = pairs.select("doc_id", "src", "dst", F.explode(allowed).alias("window"))
-    edges = graph.distinct_edges(tagged, keys=("window", "doc_id"))
+    nearest = pairs.groupBy("doc_id", "src", "dst").agg(F.min("distance").alias("distance"))
+    edges = nearest.select("doc_id", "src", "dst", F.explode(allowed).alias("window"))
     ranks = graph.pagerank(edges, ITERATIONS, keys=("window", "doc_id"))
     return top_k_words(ranks, K, keys=("window", "doc_id")).select(
         F.col("window").cast("int").alias("window"), "doc_id", "rank", "word", "score"
