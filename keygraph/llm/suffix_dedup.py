@@ -104,6 +104,9 @@ def document_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for start, end in _chunks(whole.column(2)):
             batch = whole.slice(start, end - start).sort_by([("doc", "ascending"), ("tie", "ascending")])
             docs, ties = (batch.column(at).to_numpy(zero_copy_only=False) for at in (0, 1))
+            # A row that repeats a document adds nothing to it.
+            new = np.append(0, np.flatnonzero((docs[1:] != docs[:-1]) | (ties[1:] != ties[:-1])) + 1)
+            docs, ties, batch = docs[new], ties[new], batch.take(pa.array(new))
             joined, ends = _joined(batch.column(2).to_pylist())
             anchor, first, count = anchors(np.frombuffer(joined, np.uint8), ends)
             if not len(anchor):
@@ -136,7 +139,7 @@ def repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
     ``shard`` is -1 for a whole repeat, and else numbers the shards an
     anchor's text fills.  An anchor's first segment waits for a second one
-    that differs.
+    that differs.  Rows of one place come from copies of a document, and count once.
     """
     # The last row; the anchor's first segment (until it is handed on); the bytes of its segments so far.
     last, waiting, held = None, None, 0
@@ -148,11 +151,13 @@ def repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = {name: values[~known] for name, values in rows.items()}
         if len(rows["anchor"]):
             if last is None:
-                last = (~rows["anchor"][0], 0)
-            new_anchor = np.diff(rows["anchor"], prepend=last[0]) != 0
-            new = new_anchor | (np.diff(rows["content"], prepend=last[1]) != 0)
-            last = (rows["anchor"][-1], rows["content"][-1])
-            found = {name: np.concatenate((values, rows[name][~new])) for name, values in found.items()}
+                last = {name: ~values[0] for name, values in rows.items()}
+            changed = {name: np.diff(values, prepend=last[name]) != 0 for name, values in rows.items()}
+            last = {name: values[-1] for name, values in rows.items()}
+            new_anchor = changed["anchor"]
+            new = new_anchor | changed["content"]
+            later = ~new & (changed["doc"] | changed["tie"] | changed["place"])
+            found = {name: np.concatenate((values, rows[name][later])) for name, values in found.items()}
 
             rows, new_anchor = {name: values[new] for name, values in rows.items()}, new_anchor[new]
             count = len(new_anchor)
@@ -234,6 +239,9 @@ def compare_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield _marks(*(column[done] for column in columns[2:]))
         for at in np.flatnonzero(~done).tolist():
             row = tuple(int(column[at]) for column in columns)
+            # Copies of a document send the same segments.
+            if parts and row == parts[-1][:-1]:
+                continue
             # Places ascend within a shard of an anchor, but not from one to the next.
             if parts and row[:2] != last and (size > SHARD_BYTES // 2 or row[0] == last[0]):
                 yield from _compared(parts)

@@ -95,6 +95,11 @@ def test_repeated_rows_and_ids(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_rows_that_repeat_are_no_repeats_of_each_other(spark, texts):
+    rows = remove_repeats(documents(spark, texts * 2, [*range(len(texts))] * 2)).collect()
+    assert sorted(map(tuple, rows)) == sorted((doc_id, *row) for doc_id, row in expected(texts).items() for _ in range(2))
+
+
 @pytest.mark.parametrize("count", [1, 2, 8, 9, 150, 2000])
 @pytest.mark.parametrize("signs", [1, 2, 250])
 def test_suffix_arrays(count, signs):
