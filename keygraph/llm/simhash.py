@@ -140,7 +140,7 @@ def _roots(count: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.nda
 
 
 def _subtrie_links(max_bits: int):
-    """Reads leaves ordered by trie and bits, and yields a forest of links between their documents."""
+    """Reads leaves ordered by trie and bits, and yields a forest of links between their nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -195,6 +195,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return map_batches(dealt, _subtrie_links(max_bits), "a long, b long")
 
 
+def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``distinct`` fingerprints with their ``group``: the smallest fingerprint that can be reached over links."""
+    distinct = materialize(distinct)
+    links = fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return distinct.join(components, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of near-copies of every document: ``doc_id, fingerprint, component_id``.
 
@@ -209,10 +217,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     - An empty table gives an empty result.
     """
     marked = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(fingerprint_links(distinct.where("node IS NOT NULL"), max_bits))
-    named = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = fingerprint_groups(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), max_bits)
+    named = groups.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    return marked.join(groups.join(named, "group"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

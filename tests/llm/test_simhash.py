@@ -70,3 +70,15 @@ def test_null_repeated_and_no_rows(spark):
     rows = near_duplicates(documents(spark, ["a", "a", "b", "c"], [None, 9, None, 9])).collect()
     assert sorted((str(row.doc_id), str(row.component_id)) for row in rows) == [("9", "9"), ("9", "9"), ("None", "9"), ("None", "None")]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_link_others_and_a_shared_id_does_not(spark):
+    words = [f"w{number}" for number in range(300)]
+    middle = " ".join(words)
+    near = [" ".join([*words[:at], "other", *words[at + 1 :]]) for at in range(300)]
+    bits = {text: fingerprint(text) for text in near if 0 < (fingerprint(text) ^ fingerprint(middle)).bit_count() <= 2}
+    a, b = next((a, b) for a in bits for b in bits if (bits[a] ^ bits[b]).bit_count() > 2)
+    texts, ids = [a, middle, b, "one text", "another text"], [7, None, 5, 7, 9]
+    rows = near_duplicates(documents(spark, texts, ids)).collect()
+    found = {row.fingerprint % 2**64: row.component_id for row in rows}
+    assert [found[fingerprint(text)] for text in texts] == [5, 5, 5, 7, 9]
