@@ -56,7 +56,7 @@ def shape_signs(text: str, words: int, distinct: int) -> list[str]:
     """How a text looks: its shares of symbols, capitals and repeated words, in coarse steps."""
     characters = len(text) + 1
     symbols = sum(map(len, SYMBOLS.findall(text))) / characters
-    capitals = sum(map(str.isupper, text[:: max(1, characters // 2000)])) / min(characters, 2000)
+    capitals = sum(map(str.isupper, text)) / max(len(text), 1)
     return [
         f"symbols {min(int(symbols * 50), 5)}",
         f"capitals {min(int(capitals * 10), 5)}",

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keygraph.llm.quality import document_quality, fit_text_model, judge_documents, site_rates, source_site
+from keygraph.llm.quality import document_quality, fit_text_model, judge_documents, shape_signs, site_rates, source_site
 from tests.llm.rows import ODD_TEXTS, documents
 
 LABELS = "doc_id long, quality int, toxic int, text int"
@@ -76,3 +76,8 @@ def test_model_without_both_classes():
 
     model = fit_text_model(["a b", None], np.array([[1.0, np.nan], [1.0, np.nan]]))
     assert model.weights == {} and model.rates[1] == 0.5
+
+
+@pytest.mark.parametrize("text", ["A" * 1050 + "a" * 1950, "Aaaa" * 2500 + "A" * 1000, "A" * 35 + "é" * 65])
+def test_capitals_of_the_whole_text(text):
+    assert f"capitals {int(10 * sum(map(str.isupper, text)) / len(text))}" in shape_signs(text, 1, 1)
