@@ -18,8 +18,9 @@ LINE_PATTERN = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 # controls U+0009..U+000D and U+001C..U+001F.  Java regex scans by code point.
 TOKEN_PATTERN = r"\p{L}+|\p{Nd}+|([^\p{L}\p{Nd}\p{Z}\t-\r\x1c-\x1f])\1*"
 
-# Surrounding white space of a word, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Surrounding white space of a word or line, Unicode-aware.  Each run of white
+# space is tried from its start only, so long runs inside a line cost little.
+_EDGE_SPACE = r"(?U)^\s+|(?<!\s)\s+$"
 
 
 # Scores are compared to six decimals.  Plain rounding is unstable for scores

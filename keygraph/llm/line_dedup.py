@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keygraph.functions.text import trim_space
 from keygraph.llm.common import document_key, read_table
 
 WINDOW = 3
@@ -19,6 +20,12 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text.cast("string"), F.lit("")), "\n", -1)
 
 
+def _trimmed(line: Column) -> Column:
+    """``line`` without outer white space; most lines have none, and are only looked at from both ends."""
+    ends = F.concat(F.substring(line, 1, 1), F.substring(line, -1, 1))
+    return F.when(ends.rlike(r"(?U)\s"), trim_space(line)).otherwise(line)
+
+
 def line_windows(docs: DataFrame) -> DataFrame:
     """Every window of three lines: ``document, first, last, hash``.
 
@@ -26,7 +33,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     ``first`` and ``last`` are line numbers in the text, from 0.
     """
     filled = F.filter(
-        F.transform(_lines(F.col("text")), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
+        F.transform(_lines(F.col("text")), lambda line, at: F.struct(at.alias("at"), _trimmed(line).alias("line"))),
         lambda entry: entry["line"] != "",
     )
     entries = docs.select(document_key().alias("document"), filled.alias("entries")).where(F.size("entries") >= WINDOW)

@@ -12,10 +12,10 @@ def expected(texts):
     seen, kept = set(), {}
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
-        filled = [at for at, line in enumerate(lines) if line.strip(" ")]
+        filled = [at for at, line in enumerate(lines) if line.strip()]
         covered = set()
         for a, b, c in zip(filled, filled[1:], filled[2:]):
-            window = tuple(lines[at].strip(" ") for at in (a, b, c))
+            window = tuple(lines[at].strip() for at in (a, b, c))
             if window in seen:
                 covered.update(range(a, c + 1))
             seen.add(window)
@@ -39,6 +39,11 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert result[len(texts) - 1] == ("before\nafter", 4)
 
 
+def test_white_space_around_lines_does_not_count(spark):
+    texts = ["a b\nc\nd", "a b\r\nc\r\nd\r", "\ta b\n\t\n\r\n c\t\n\u00a0\u3000d\x0b", "a\tb\nc\nd"]
+    assert cleaned(documents(spark, texts)) == {0: (texts[0], 0), 1: ("", 3), 2: ("", 5), 3: (texts[3], 0)}
+
+
 def test_other_columns_stay(spark):
     rows = drop_repeated_lines(documents(spark, ["a\nb\nc"] * 2)).select("row.*")
     assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "hash"]
