@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.llm import bpe, decontamination, line_dedup, quality, simhash
-from keygraph.llm.common import read_table
+from keygraph.llm.common import document_key, read_table
 from keygraph.session import scratch_dir
 
 
 def keep_accepted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are neither of low quality nor toxic, judged by their text and their site.
 
-    Rows without an id can't be told apart by their judgement, and stay.
+    Rows are told apart by id, text and site.
     """
-    judged = quality.judge_documents(docs, read_table(spark, sf_dir, "labels"), *quality.source_site())
-    rejected = judged.where("NOT accepted").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    host, path = quality.source_site()
+    judged = quality.judge_rows(docs, read_table(spark, sf_dir, "labels"), host, path)
+    document = F.struct(F.col("doc_id").alias("id"), "text_hash").alias("document")
+    rejected = judged.where("NOT accepted").select(F.struct(document, "host", "path").alias("judged"))
+    row = F.struct(document_key().alias("document"), host.alias("host"), path.alias("path"))
+    return docs.withColumn("judged", row).join(rejected, "judged", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +43,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id one stays.  Rows without an id stay only where
-    their whole group has none.
+    Of rows that repeat both id and text one stays.  A document without an id
+    stays only where its whole group has none.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("first")).distinct()
-    kept = docs.withColumn("first", F.struct("doc_id")).join(first, "first", "left_semi")
-    return kept.dropDuplicates(["first"]).select(docs.columns)
+    kept = docs.withColumn("document", document_key()).join(simhash.first_of_near_copies(docs), "document", "left_semi")
+    return kept.dropDuplicates(["document"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which no benchmark covers a twentieth or more."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = found.where("contaminated").select("doc_id")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.benchmark_cover(docs, read_table(spark, sf_dir, "benchmark"))
+    contaminated = found.where("contaminated").select("document")
+    return docs.withColumn("document", document_key()).join(contaminated, "document", "left_anti").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

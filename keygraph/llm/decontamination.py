@@ -126,6 +126,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     - Rows that repeat both id and text each get a row, all alike.
     - An empty table of documents gives no rows; an empty benchmark, no hits.
     """
+    return benchmark_cover(docs, benchmark).drop("document")
+
+
+def benchmark_cover(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_contamination`` with the key of each row's ``document``, which tells rows apart that share an id."""
     benchmark = benchmark.where("item_id IS NOT NULL")
     wanted = benchmark_fingerprints(benchmark)
     # At most the three kinds: items of some lengths may be missing, and need no search.
@@ -181,8 +186,9 @@ def _counted(hits: DataFrame) -> DataFrame:
         ),
     )["words"]
     copies = F.sequence(F.lit(1), (F.col("firsts") / F.col("items_of_first")).cast("int"))
-    counted = documents.select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort("item_ids").alias("item_ids"), F.explode(copies))
+    counted = documents.select("document", "doc_id", "n_words", covered.alias("n_hit"), F.array_sort("item_ids").alias("item_ids"), F.explode(copies))
     return counted.select(
+        "document",
         "doc_id",
         "n_words",
         "n_hit",

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keygraph.llm.common import map_batches, read_table
+from keygraph.llm.common import document_key, map_batches, read_table
 from keygraph.session import materialize
 
 FAULTS = ("low_quality", "toxic")
@@ -151,22 +151,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
 
 def text_evidence(docs: DataFrame, model: TextModel) -> DataFrame:
-    """``doc_id, host, path`` and, per fault, the log-odds a text speaks for it beyond the sample's rate."""
+    """``doc_id, text_hash, host, path`` and, per fault, the log-odds a text speaks for it beyond the sample's rate."""
     weights, faults = model.weights, len(FAULTS)
     base = np.array(model.intercepts) - np.log(np.array(model.rates) / (1 - np.array(model.rates)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            ids, hosts, paths, texts = (column.to_pylist() for column in batch.columns)
+            ids, hosts, paths, texts, hashes = (column.to_pylist() for column in batch.columns)
             found = np.zeros((len(texts), faults))
             for at, text in enumerate(texts):
                 own = [weights[sign] for sign in text_signs(text) & weights.keys()]
                 if own:
                     found[at] = np.sum(own, axis=0)
             found = (found + base).clip(-MOST_EVIDENCE, MOST_EVIDENCE)
-            yield {"doc_id": ids, "host": hosts, "path": paths} | dict(zip(FAULTS, found.T, strict=True))
+            yield {"doc_id": ids, "text_hash": hashes, "host": hosts, "path": paths} | dict(zip(FAULTS, found.T, strict=True))
 
-    return map_batches(docs, run, "doc_id long, host string, path string, low_quality double, toxic double")
+    return map_batches(docs, run, "doc_id long, text_hash long, host string, path string, low_quality double, toxic double")
 
 
 def _odds(rate: Column) -> Column:
@@ -226,8 +226,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
     - Without labels nothing is known against a document: all chances are
       below one half.  An empty table gives an empty result.
     """
+    return judge_rows(docs, labels, host, path, sample_rows).drop("text_hash", "host", "path")
+
+
+def judge_rows(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``judge_documents`` with all that a judgement rests on: ``text_hash, host, path`` tell rows apart that share an id."""
     model = fit_text_model(*labelled_sample(docs, labels, sample_rows))
-    placed = docs.select(F.col("doc_id").cast("long"), host.cast("string").alias("host"), path.cast("string").alias("path"), F.col("text").cast("string"))
+    placed = docs.select(F.col("doc_id").cast("long"), host.cast("string").alias("host"), path.cast("string").alias("path"), F.col("text").cast("string"), document_key()["text_hash"].alias("text_hash"))
     evidence = materialize(text_evidence(placed, model))
     sites = site_rates(evidence, model.rates).withColumn("site", F.struct("host", "path")).drop("host", "path")
     judged = evidence.withColumn("site", F.struct("host", "path")).join(sites, "site")
@@ -238,7 +243,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
         expected = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), expected))
         judged = judged.withColumn(f"p_{fault}", _chance(F.col(fault) + _odds(expected)))
     accepted = (F.col("p_low_quality") <= 0.5) & (F.col("p_toxic") <= 0.5)
-    return judged.select("doc_id", "p_low_quality", "p_toxic", accepted.alias("accepted"))
+    return judged.select("doc_id", "text_hash", "site.*", "p_low_quality", "p_toxic", accepted.alias("accepted"))
 
 
 def source_site() -> tuple[Column, Column]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keygraph.llm.common import map_batches, read_table
+from keygraph.llm.common import document_key, map_batches, read_table
 from keygraph.llm.components import connected_components
 from keygraph.session import materialize
 
@@ -68,15 +68,16 @@ def _signed(value: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed number) for every row."""
+    """``doc_id, text_hash, fingerprint`` (as a signed number) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            ids, texts = (column.to_pylist() for column in batch.columns)
-            yield {"doc_id": ids, "fingerprint": [_signed(fingerprint(text, shingle_words)) for text in texts]}
+            ids, hashes, texts = (column.to_pylist() for column in batch.columns)
+            prints = [_signed(fingerprint(text, shingle_words)) for text in texts]
+            yield {"doc_id": ids, "text_hash": hashes, "fingerprint": prints}
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(texts, run, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), document_key()["text_hash"].alias("text_hash"), F.col("text").cast("string"))
+    return map_batches(texts, run, "doc_id long, text_hash long, fingerprint long")
 
 
 def trie_links(leaves: np.ndarray, from_bit: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -222,6 +223,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marked.join(groups.join(named, "group"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_near_copies(docs: DataFrame) -> DataFrame:
+    """The ``document`` (a document key) that stands for each group of near-copies.
+
+    It has the smallest id of the group, and the smallest hash among texts
+    that share this id.  Documents without an id come last.
+    """
+    document = F.struct(F.col("doc_id").alias("id"), "text_hash")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), document.alias("document"))
+    groups = fingerprint_groups(fingerprints(docs).groupBy("fingerprint").agg(F.min(place).alias("first")))
+    return groups.groupBy("group").agg(F.min("first").alias("first")).select("first.document")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copies over the whole documents table, with fingerprints as 16 hexadecimal digits."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))

@@ -54,6 +54,23 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
     assert corpus_pipeline.run(spark, folder).count() == len(ids[5])
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_told_apart(spark, folder):
+    folder, _ = folder
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows, clean = [], []
+    for at, doc_id in enumerate([None, 601]):
+        good = [passage(2000 + 10 * at + number) for number in range(3)]
+        bad = [f"{passage(2005 + 10 * at)} grumbleton snarkfish", f"{passage(2006 + 10 * at)} {passage(9)}"]
+        rows += [(doc_id, text, "en", "site", len(text), "x") for text in [*good, good[0], *bad]]
+        clean += [(doc_id, text) for text in good]
+    more = docs.unionByName(spark.createDataFrame(rows, docs.schema))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        more = spark.createDataFrame(stage(spark, more, folder).collect(), docs.schema)
+    added = {(row[0], row[1]) for row in rows}
+    kept = [(row.doc_id, row.text) for row in more.collect() if (row.doc_id, row.text) in added]
+    assert sorted(kept, key=str) == sorted(clean, key=str)
+
+
 def test_empty_documents(spark, folder):
     folder, _ = folder
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
