@@ -8,6 +8,8 @@ k 5.  Output folders and tables are created fresh under the shared folder.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -248,7 +250,16 @@ def keywords_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     keywords_of = _lexicon_keywords(spark, data_dir)
     out_dir = scratch_dir(spark, "resumed-files")
     progress = scratch_dir(spark, "resumed-progress")
-    run_files_job(docs, keywords_of, out_dir, progress_dir=progress, chunks=4, max_chunks=1)
+    started = []
+
+    def stopping(part: DataFrame) -> DataFrame:
+        if started:
+            raise InterruptedError("stopped after the first chunk")
+        started.append(part)
+        return keywords_of(part)
+
+    with suppress(InterruptedError):
+        run_files_job(docs, stopping, out_dir, progress_dir=progress, chunks=4)
     return run_files_job(docs, keywords_of, out_dir, progress_dir=progress, chunks=4)
 
 

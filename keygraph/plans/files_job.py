@@ -65,15 +65,13 @@ def run_files_job(
     out_dir: str,
     progress_dir: str | None = None,
     chunks: int = 1,
-    max_chunks: int | None = None,
 ) -> DataFrame:
     """Keywords of ``documents`` written as files under ``out_dir``; returns the keyword rows.
 
     ``keywords_of`` maps documents ``(doc_id, text)`` to keyword rows
     ``(doc_id, rank, word, score)``.  Without ``progress_dir`` the rows are
-    stored in a fresh folder under the shared folder.  ``max_chunks`` ends the
-    run after that many chunks (a time-boxed run); a later call finishes the
-    rest.
+    stored in a fresh folder under the shared folder.  A run that an error stops
+    keeps its finished chunks, and a later call does the rest.
     """
     spark = documents.sparkSession
     progress = progress_dir or scratch_dir(spark, "keyword-job")
@@ -86,21 +84,17 @@ def run_files_job(
         _write_marker(plan_uri, plan)
 
     chunk_of = F.pmod(F.xxhash64("doc_id"), F.lit(int(chunks)))
-    done_now = 0
     for chunk in range(int(chunks)):
         rows_uri = f"{progress}/{_ROWS}/chunk={chunk}"
         marker = f"{progress}/{_DONE}/{chunk}"
         if _exists(marker):
             continue
-        if max_chunks is not None and done_now >= max_chunks:
-            break
         part = documents.where(chunk_of == chunk)
         if not _exists(f"{rows_uri}/_SUCCESS"):
             keywords_of(part).select("doc_id", "rank", "word", "score").write.mode("overwrite").parquet(rows_uri)
         stored = spark.read.parquet(rows_uri)
         write_keyword_files(stored, part.select("doc_id"), out_dir)
         _write_marker(marker, "done\n")
-        done_now += 1
     return finished_rows(spark, progress)
 
 

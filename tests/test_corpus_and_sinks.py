@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import inspect
 import os
 import tempfile
 
+import pytest
+
 from keygraph.operators import tagging
 from keygraph.plans import keyword_job
-from keygraph.plans.files_job import run_files_job
+from keygraph.plans.files_job import finished_rows, run_files_job
 from keygraph.sinks.keywords import write_keyword_files
 from keygraph.sources import corpus
 
@@ -131,8 +134,17 @@ def test_resumed_job_equals_one_run(spark):
     one_out, one_progress = tempfile.mkdtemp(), tempfile.mkdtemp()
     whole = sorted(tuple(r) for r in run_files_job(docs, keywords_of, one_out, one_progress, chunks=3).collect())
     out, progress = tempfile.mkdtemp(), tempfile.mkdtemp()
-    part = run_files_job(docs, keywords_of, out, progress, chunks=3, max_chunks=1).collect()
-    assert 0 < len(part) < len(whole)
+    started = []
+
+    def stopping(frame):
+        if started:
+            raise InterruptedError
+        started.append(frame)
+        return keywords_of(frame)
+
+    with pytest.raises(InterruptedError):
+        run_files_job(docs, stopping, out, progress, chunks=3)
+    assert 0 < finished_rows(spark, progress).count() < len(whole)
     resumed = sorted(tuple(r) for r in run_files_job(docs, keywords_of, out, progress, chunks=3).collect())
     assert resumed == whole
     assert sorted(os.listdir(out)) == sorted(os.listdir(one_out)) == sorted(f"d{i}.txt" for i in range(12))
@@ -141,6 +153,11 @@ def test_resumed_job_equals_one_run(spark):
             assert a.read() == b.read()
 
 
+def test_no_argument_ends_a_job_early():
+    names = set(inspect.signature(run_files_job).parameters)
+    assert names == {"documents", "keywords_of", "out_dir", "progress_dir", "chunks"}
+
+
 def test_names_of_a_live_folder_are_kept(spark, tmp_path):
     folder = tmp_path / "50% off"
     folder.mkdir()
