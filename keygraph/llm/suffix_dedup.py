@@ -9,7 +9,9 @@ shard, so strings that can be equal are first brought together:
    form a segment, known by a digest of its bytes.
 2. Segments are dealt by anchor.  One whose digest occurs earlier is repeated
    as a whole.  Most anchors occur once and end here.  What is left are
-   segments that share an anchor but differ, as at the ends of a passage.
+   segments that share an anchor but differ, as at the ends of a passage, and
+   segments that hold their anchor twice, as in periodic text: these can
+   repeat a string within themselves.
 3. These are dealt to shards by anchor.  Each shard sorts its text into a
    suffix array, and neighbours with 100 common bytes are the repeats.
 4. An anchor with very much text is spread over several shards.  They hand on
@@ -61,11 +63,29 @@ def _doubled(values: np.ndarray, length: int, join) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of starts of all segments of texts that end at ``ends``."""
+def _hold_twice(grams: np.ndarray, least: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Which segments hold their anchor at two places or more.
+
+    A run of bytes serves as an anchor where its hash is the greatest of the
+    least ones of all strings around it.  Between two places of a segment's
+    anchor no other run can serve, so they follow each other in this list.
+    """
+    width = STRING_BYTES - GRAM_BYTES + 1
+    edge = np.zeros(width - 1, np.uint64)
+    serving = np.flatnonzero(grams == _doubled(np.concatenate((edge, least, edge)), width, np.maximum))
+    at = np.searchsorted(serving, first)
+    while (other := grams[serving[at]] != least[first]).any():
+        at += other
+    after = np.minimum(at + 1, len(serving) - 1)
+    return (after > at) & (grams[serving[after]] == least[first]) & (serving[after] < first + count + width - 1)
+
+
+def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first start and number of starts of all segments of texts that end at ``ends``, and whether each holds its anchor twice."""
     if len(text) < STRING_BYTES:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = _doubled(_doubled(text.astype(np.uint64), GRAM_BYTES, _mixed), STRING_BYTES - GRAM_BYTES + 1, np.minimum)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    grams = _doubled(text.astype(np.uint64), GRAM_BYTES, _mixed)
+    least = _doubled(grams, STRING_BYTES - GRAM_BYTES + 1, np.minimum)
     inside = np.ones(len(least) + 1, bool)
     inside[-1] = False
     for end in ends.tolist():
@@ -78,7 +98,8 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     parts = -(-count // MOST_STARTS)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first, count = np.repeat(first, parts) + part * MOST_STARTS, np.repeat(count, parts) - part * MOST_STARTS
-    return least[first], first, np.minimum(count, MOST_STARTS)
+    count = np.minimum(count, MOST_STARTS)
+    return least[first], first, count, _hold_twice(grams, least, first, count)
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -108,7 +129,7 @@ def document_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             new = np.append(0, np.flatnonzero((docs[1:] != docs[:-1]) | (ties[1:] != ties[:-1])) + 1)
             docs, ties, batch = docs[new], ties[new], batch.take(pa.array(new))
             joined, ends = _joined(batch.column(2).to_pylist())
-            anchor, first, count = anchors(np.frombuffer(joined, np.uint8), ends)
+            anchor, first, count, twice = anchors(np.frombuffer(joined, np.uint8), ends)
             if not len(anchor):
                 continue
             digest = xxhash.xxh3_64_intdigest
@@ -131,6 +152,7 @@ def document_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 "tie": ties[row],
                 "place": place << START_BITS | count,
                 "known": known,
+                "twice": twice,
             }
 
 
@@ -139,11 +161,12 @@ def repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
     ``shard`` is -1 for a whole repeat, and else numbers the shards an
     anchor's text fills.  An anchor's first segment waits for a second one
-    that differs.  Rows of one place come from copies of a document, and count once.
+    that differs, unless it holds the anchor twice.  Rows of one place come
+    from copies of a document, and count once.
     """
     # The last row; the anchor's first segment (until it is handed on); the bytes of its segments so far.
     last, waiting, held = None, None, 0
-    names = ("anchor", "content", "doc", "tie", "place")
+    names = ("anchor", "content", "doc", "tie", "place", "twice")
     for batch in batches:
         rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in names}
         known = batch.column("known").to_numpy(zero_copy_only=False)
@@ -152,7 +175,7 @@ def repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if len(rows["anchor"]):
             if last is None:
                 last = {name: ~values[0] for name, values in rows.items()}
-            changed = {name: np.diff(values, prepend=last[name]) != 0 for name, values in rows.items()}
+            changed = {name: np.append(last[name], values[:-1]) != values for name, values in rows.items()}
             last = {name: values[-1] for name, values in rows.items()}
             new_anchor = changed["anchor"]
             new = new_anchor | changed["content"]
@@ -168,11 +191,12 @@ def repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 before = np.where(group < 0, held + before, before - before[group])
                 held = int(before[-1] + size[-1])
                 followed = np.append(~new_anchor[1:], False)
-                asked = np.flatnonzero(~new_anchor | followed)
+                asked = np.flatnonzero(~new_anchor | followed | rows["twice"])
                 compared = {name: values[asked] for name, values in rows.items()} | {"shard": before[asked] // SHARD_BYTES}
                 if waiting is not None and not new_anchor[0]:
                     compared = {name: np.append(values, waiting[name]) for name, values in compared.items()}
-                waiting = {name: values[-1] for name, values in rows.items()} | {"shard": 0} if new_anchor[-1] else None
+                waits = new_anchor[-1] and not rows["twice"][-1]
+                waiting = {name: values[-1] for name, values in rows.items()} | {"shard": 0} if waits else None
                 yield _without_content(compared)
         yield _without_content(found | {"shard": np.full(len(found["anchor"]), -1)})
 
@@ -359,7 +383,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins below take the same columns, so that Spark shuffles the texts once and reads them twice.
     texts = docs.select(key, tie, F.col("text").cast("string").cast("binary").alias("text"))
     segments = map_batches(
-        texts, document_segments, "anchor long, content long, doc long, tie long, place long, known boolean"
+        texts,
+        document_segments,
+        "anchor long, content long, doc long, tie long, place long, known boolean, twice boolean",
     )
     found = map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "tie", "place"),

@@ -51,6 +51,14 @@ def test_repeats_match_brute_force(spark, texts):
     assert cut(documents(spark, texts)) == expected(texts)
 
 
+@pytest.mark.parametrize(
+    "periodic",
+    [["-" * 150], ["zab" * 715], ["zab" * 60, "zab" * 60], ["Heer " * 240 + "end", "a" * 99], [("0123456789" * 11 + "x") * 3]],
+)
+def test_texts_that_repeat_only_within_themselves(spark, periodic):
+    assert cut(documents(spark, periodic)) == expected(periodic)
+
+
 def test_anchors_spread_over_many_shards(spark, texts):
     """All steps in this process, with shards so small that strings must be merged across them."""
     import pyarrow as pa
@@ -69,7 +77,7 @@ def test_anchors_spread_over_many_shards(spark, texts):
         names = ["anchor", "content", "doc", "tie", "place"]
         # Marks between chunks of rows are tested too: nothing is known beforehand.
         known = [row for row in segments if row["known"]]
-        found = step(suffix_dedup.repeated_segments, segments, names, dict.fromkeys(names, whole) | {"known": pa.bool_()})
+        found = step(suffix_dedup.repeated_segments, segments, names, dict.fromkeys(names, whole) | {"known": pa.bool_(), "twice": pa.bool_()})
         assert known and max(row["shard"] for row in found) > 1
         for doc in docs:
             doc["segments"] = [{n: row[n] for n in ("place", "anchor", "shard")} for row in found if row["doc"] == doc["doc"]]
