@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keygraph.llm.common import document_key, read_table
+from keygraph.llm.common import document_key, read_table, text_words
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 8
@@ -25,22 +25,11 @@ GRAMS_PER_WINDOW = WINDOW_WORDS - GRAM_WORDS + 1
 # A document is contaminated if a benchmark covers at least one in this many of its words.
 CONTAMINATED_SHARE = 20
 
-NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 # A fingerprint holds the upper bits of a hash and, below them, its place in the text.
 PLACE_BITS = 30
 WHOLE_WINDOW, FIRST_GRAM, FIRST_WORD = 0, 1, 2
 
 
-def _words(text: Column) -> Column:
-    """The words of a text; only A-Z change to small letters."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    plain = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, CAPITALS, SMALL))
-    return F.array_remove(F.split(lowered, NOT_IN_WORDS, -1), "")
-
-
 def _with_later(values: Column, distance: int, join) -> Column:
     """``join`` of each value and the one ``distance`` places later, which is null near the end."""
     later = F.slice(values, F.lit(distance + 1), F.greatest(F.size(values) - distance, F.lit(0)))
@@ -92,7 +81,7 @@ def _window_text(words: Column, start: Column, length: Column) -> Column:
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id, window``: the text of every window of every item, once."""
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", text_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW_WORDS, F.lit(0)))
     windows = F.transform(starts, lambda start: _window_text(F.col("words"), start, F.lit(WINDOW_WORDS)))
     return items.select("item_id", F.explode(windows).alias("window")).distinct()
@@ -100,7 +89,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
     """``kind, hash, length``: what documents are searched for, once each; ``length`` is that of the windows."""
-    items = benchmark.select(_words(F.col("text")).alias("words"))
+    items = benchmark.select(text_words(F.col("text")).alias("words"))
     length = F.size("words")
     long = _fingerprints(items.where(length >= WINDOW_WORDS), {WHOLE_WINDOW})
     middle = items.where(length.between(GRAM_WORDS, WINDOW_WORDS - 1)).select("words", length.alias("length"))
@@ -137,13 +126,13 @@ def benchmark_cover(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = {row.kind for row in wanted.select("kind").distinct().collect()} or {WHOLE_WINDOW}
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
 
-    prints = _fingerprints(texts.select(document_key().alias("document"), _words(F.col("text")).alias("words")), kinds)
+    prints = _fingerprints(texts.select(document_key().alias("document"), text_words(F.col("text")).alias("words")), kinds)
     back = F.when(F.col("kind") == WHOLE_WINDOW, GRAMS_PER_WINDOW - 1).otherwise(0)
     found = prints.join(wanted, ["kind", "hash"]).select("document", F.struct("place", back.alias("back"), "length").alias("hit"))
     found = found.groupBy("document").agg(F.collect_set("hit").alias("found"))
 
     words = texts.select("doc_id", document_key().alias("document"), "text").join(found, "document", "left")
-    words = words.select("doc_id", "document", _words(F.col("text")).alias("words"), "found")
+    words = words.select("doc_id", "document", text_words(F.col("text")).alias("words"), "found")
     size = F.size("words")
     around = F.transform(
         "found",
