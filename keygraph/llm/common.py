@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def text_words(text: Column) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package that yield columns as plain lists or arrays.
+    """``df.mapInArrow`` for functions of this package that yield columns as lists, numpy arrays or Arrow arrays.
 
     ``function`` gets the Arrow batches of one partition and yields
     dictionaries from column name to values, in the order of ``schema``.
@@ -55,13 +56,31 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
+            arrays = [columns[field.name] for field in target]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[field.name], type=field.type) for field in target], schema=target
+                [
+                    column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, type=field.type)
+                    for column, field in zip(arrays, target, strict=True)
+                ],
+                schema=target,
             )
 
     return df.mapInArrow(run, schema)
 
 
+def bounded_slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in slices with at most ``limit`` bytes of the text column (or one longer text)."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    first, held = 0, 0
+    for at, size in enumerate(sizes):
+        if at > first and held + size > limit:
+            yield batch.slice(first, at - first)
+            first, held = at, 0
+        held += size
+    if sizes:
+        yield batch.slice(first)
+
+
 class PieceMemory:
     """What pieces of text were encoded to, in two generations of bounded size.
 
