@@ -2,7 +2,8 @@
 
 Phrases are counted per language in two passes over all texts.  Each task
 counts word windows in a trie (see ``phrase_trie``) and hands its subtrees on
-as sorted runs, which Spark deals out by their first words and adds up.
+as sorted runs.  These are cut by the phrases' first words into partitions, in
+which Spark adds them up.
 
 1. The first pass counts single words and pairs.
 2. A longer phrase cannot be frequent unless all pairs in it are.  The second
@@ -18,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keygraph.llm.common import bounded_slices, map_batches, read_table
-from keygraph.llm.phrase_trie import NUMBER, WORD, PhraseTrie, prefix_totals
+from keygraph.llm.phrase_trie import NUMBER, PhraseTrie, prefix_totals
 from keygraph.session import materialize
 
 LONGEST_PHRASE = 5
@@ -40,76 +42,89 @@ SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdef
 
 # Bytes of text read at once (or one longer document), and windows and words held in a task.
 BYTES_AT_ONCE = 4 << 20
-WINDOWS_HELD, WORDS_HELD = 1_000_000, 1_000_000
+WINDOWS_HELD, WORDS_HELD = 1_000_000, 500_000
 
-# Runs are dealt out by this many first words.
-DEALT_WORDS = 3
+# Phrases are dealt to this many partitions by their first words.
+PARTITIONS, DEALT_WORDS = 2048, 3
 
-# The filter of frequent pairs: its bits, the bits of each stored part, and what spreads the words' checksums.
+# The filter of frequent pairs: its bits and the bits of each stored part; and what spreads the words' checksums.
 FILTER_BITS, PART_BITS, SPREAD = 1 << 25, 1 << 15, 1_000_003
 
 
 class PhraseCounter:
-    """Counts the phrases of texts in one language that have ``shortest`` to ``longest`` words."""
+    """Counts the phrases of ``shortest`` to ``longest`` words in a task's texts."""
 
-    def __init__(self, language: str, shortest: int, longest: int, pairs: np.ndarray | None):
-        self.language, self.shortest, self.longest, self.pairs = language, shortest, longest, pairs
+    def __init__(self, shortest: int, longest: int, pairs: np.ndarray | None):
+        self.shortest, self.longest, self.pairs = shortest, longest, pairs
         self._forget()
 
     def _forget(self) -> None:
-        self.trie = PhraseTrie()
-        self.numbers: defaultdict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
+        # A window starts with the number of its language and ends in zeros.
+        self.trie = PhraseTrie(1 + self.longest)
+        self.languages, self.numbers = defaultdict(), defaultdict()
+        for numbers in (self.languages, self.numbers):
+            numbers.default_factory = numbers.__len__
         self.numbers[MARK]
         self.checksums = np.zeros(0, np.int64)
 
-    def add(self, texts: list[bytes]) -> Iterator[dict]:
+    def add(self, language: str, texts: list[bytes]) -> Iterator[dict]:
         """Counts the phrases of the texts; yields counts when too many are held."""
         words = MARK.join(texts).translate(SIGNS).replace(MARK, b" " + MARK + b" ").split()
         line = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.numbers, len(self.checksums), None))
+        self.checksums = np.append(self.checksums, np.fromiter(map(zlib.crc32, new), np.int64, len(new)))
         line = np.append(line, np.zeros(self.longest, np.int64))
         goes_on = (line[:-1] > 0) & (line[1:] > 0)
         if self.pairs is not None:
-            goes_on &= self._frequent(line)
+            place = _pair_place(self.checksums[line[:-1]], self.checksums[line[1:]], zlib.crc32(language.encode()))
+            goes_on &= self.pairs[place >> 3] >> (place & 7) & 1 == 1
         count = len(words)
-        windows = np.zeros((count, self.longest), NUMBER)
-        windows[:, 0], whole = line[:count], line[:count] > 0
+        windows = np.zeros((count, 1 + self.longest), NUMBER)
+        windows[:, 0], windows[:, 1], whole = self.languages[language], line[:count], line[:count] > 0
         for at in range(1, self.longest):
             whole = whole & goes_on[at - 1 : at - 1 + count]
-            windows[:, at] = np.where(whole, line[at : at + count], 0)
-        wanted = windows[windows[:, max(self.shortest, 1) - 1] > 0]
-        self.trie.add(wanted.view(f"V{WORD * self.longest}").ravel().tolist())
+            windows[:, 1 + at] = np.where(whole, line[at : at + count], 0)
+        self.trie.add(windows[windows[:, max(self.shortest, 1)] > 0])
         if len(self.numbers) > WORDS_HELD:
             yield from self.rest()
             self._forget()
-        elif self.trie.held > WINDOWS_HELD:
-            yield from self._counts(WINDOWS_HELD // 2)
-
-    def _frequent(self, line: np.ndarray) -> np.ndarray:
-        """Which words form a frequent pair with the next, or pass for one."""
-        new = list(self.numbers)[len(self.checksums) :]
-        self.checksums = np.append(self.checksums, np.fromiter(map(zlib.crc32, new), np.int64, len(new)))
-        sums = self.checksums[line]
-        place = (sums[:-1] * SPREAD + sums[1:] + zlib.crc32(self.language.encode())) % FILTER_BITS
-        return self.pairs[place >> 3] >> (place & 7) & 1 == 1
+        elif len(self.trie) > WINDOWS_HELD:
+            yield from self._runs(WINDOWS_HELD // 2)
 
     def rest(self) -> Iterator[dict]:
-        yield from self._counts(0)
+        """The counts still held."""
+        yield from self._runs(0)
 
-    def _counts(self, windows_left: int) -> Iterator[dict]:
-        taken, counts = self.trie.take(windows_left)
-        windows = np.frombuffer(b"".join(taken), NUMBER).reshape(-1, self.longest).astype(np.int64)
+    def _runs(self, windows_left: int) -> Iterator[dict]:
+        """Subtrees as sorted runs, one for each language and partition."""
+        windows, counts = self.trie.take(windows_left)
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
         for length in range(self.shortest, self.longest + 1):
-            phrases, totals = prefix_totals(windows, np.array(counts, np.int64), length)
-            columns = [words.take(pa.array(column)) for column in phrases.T]
+            phrases, totals = prefix_totals(windows, counts, 1 + length)
+            whole = phrases[:, length] > 0 if length else np.ones(len(phrases), bool)
+            phrases, totals = phrases[whole], totals[whole]
+            part = np.zeros(len(phrases), np.int64)
+            for column in phrases.T[1 : 1 + DEALT_WORDS]:
+                part = (part * SPREAD + self.checksums[column]) % PARTITIONS
+            run = phrases[:, 0].astype(np.int64) * PARTITIONS + part
+            order = np.argsort(run, kind="stable")
+            own, sizes = np.unique(run, return_counts=True)
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            columns = [words.take(pa.array(column)) for column in phrases[order, 1:].T]
+            texts = pc.binary_join_element_wise(*columns, " ") if length else pa.array([""] * len(order))
             yield {
-                "lang": [self.language] * len(totals),
-                "phrase": pc.binary_join_element_wise(*columns, " ") if length else [""] * len(totals),
-                "n": totals,
+                "lang": pa.array(list(self.languages), pa.string()).take(pa.array(own // PARTITIONS)),
+                "part": own % PARTITIONS,
+                "phrases": pa.ListArray.from_arrays(ends, texts),
+                "counts": pa.ListArray.from_arrays(ends, pa.array(totals[order])),
             }
 
 
+def _pair_place(first: Column | np.ndarray, second: Column | np.ndarray, language: Column | int) -> Column | np.ndarray:
+    """The bit of the filter that stands for a pair, from the checksums of its words and its language."""
+    return (first * SPREAD + second + language) % FILTER_BITS
+
+
 def count_phrases(docs: DataFrame, shortest: int, longest: int, pairs: np.ndarray | None = None) -> DataFrame:
     """``lang, phrase, n``: how often each phrase of ``shortest`` to ``longest`` words occurs in each language.
 
@@ -118,24 +133,21 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, pairs: np.ndarra
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counters: dict[str, PhraseCounter] = {}
+        counter = PhraseCounter(shortest, longest, pairs)
         for whole in batches:
             for batch in bounded_slices(whole, "text", BYTES_AT_ONCE):
                 texts = defaultdict(list)
                 for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                     texts[language].append(text)
                 for language, own in texts.items():
-                    if language not in counters:
-                        counters[language] = PhraseCounter(language, shortest, longest, pairs)
-                    yield from counters[language].add(own)
-        for counter in counters.values():
-            yield from counter.rest()
+                    yield from counter.add(language, own)
+        yield from counter.rest()
 
     language = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang")
     texts = docs.select(language, F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    first_words = F.substring_index("phrase", " ", DEALT_WORDS).alias("first_words")
-    runs = map_batches(texts, run, "lang string, phrase string, n long").select("lang", first_words, "phrase", "n")
-    merged = runs.repartition("lang", "first_words").groupBy("lang", "first_words", "phrase").agg(F.sum("n").alias("n"))
+    runs = map_batches(texts, run, "lang string, part long, phrases array<string>, counts array<long>")
+    phrases = runs.repartition("lang", "part").select("lang", "part", F.inline(F.arrays_zip("phrases", "counts")))
+    merged = phrases.groupBy("lang", "part", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("n"))
     return merged.select("lang", "phrase", "n")
 
 
@@ -147,7 +159,7 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
         return F.crc32(text.cast("binary"))
 
     # Places are counted from 1 in Spark's bitmaps.
-    place = (checksum(words[0]) * SPREAD + checksum(words[1]) + checksum(F.col("lang"))) % FILTER_BITS + 1
+    place = _pair_place(checksum(words[0]), checksum(words[1]), checksum(F.col("lang"))) + 1
     parts = pairs.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     size = PART_BITS // 8

@@ -50,6 +50,8 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
         "binary": pa.binary(),
         "double": pa.float64(),
         "boolean": pa.bool_(),
+        "array<string>": pa.list_(pa.string()),
+        "array<long>": pa.list_(pa.int64()),
     }
     fields = [part.split() for part in schema.split(",")]
     target = pa.schema([(name, kinds[kind]) for name, kind in fields])

@@ -83,15 +83,16 @@ def test_counts_beyond_64_bits_stay_exact(spark, texts, monkeypatch):
 
 
 def test_counts_with_little_memory(texts, monkeypatch):
-    monkeypatch.setattr(phrase_trie, "TABLE_LIMIT", 5)
+    monkeypatch.setattr(phrase_trie, "TABLE_LIMIT", 20)
+    monkeypatch.setattr(phrase_trie, "OWN_LIMIT", 2)
     monkeypatch.setattr(collocations, "WINDOWS_HELD", 40)
     for words_held in (8, 1000):
         monkeypatch.setattr(collocations, "WORDS_HELD", words_held)
-        counter, counts = PhraseCounter("en", 0, 5, None), Counter()
-        parts = [part for text in texts for part in counter.add([(text or "").encode()])]
+        counter, counts = PhraseCounter(0, 5, None), Counter()
+        parts = [part for text in texts for part in counter.add("en", [(text or "").encode()])]
         for part in [*parts, *counter.rest()]:
-            phrases = part["phrase"] if isinstance(part["phrase"], list) else part["phrase"].to_pylist()
-            counts.update({tuple(phrase.split(" ")) if phrase else (): n for phrase, n in zip(phrases, part["n"].tolist(), strict=True)})
+            phrases, numbers = (part[name].flatten().to_pylist() for name in ("phrases", "counts"))
+            counts.update({tuple(phrase.split(" ")) if phrase else (): n for phrase, n in zip(phrases, numbers, strict=True)})
         assert len(parts) > 50 and counts == counted(texts)
 
 
