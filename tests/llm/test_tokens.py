@@ -5,12 +5,13 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keygraph.llm import simple8b
+from keygraph.llm import simple8b, token_files
 from keygraph.llm.bpe import WORD_TOKENIZER, decode_documents, encode_documents, tokenizer_text
 from keygraph.llm.token_files import BYTE_TOKENIZER, PieceEncoder, list_token_files, write_token_files
 from keygraph.llm.bpe import WordEncoder
@@ -34,7 +35,7 @@ def word_encoder():
 @pytest.fixture(scope="module")
 def piece_encoder():
     text = tokenizer_text(BYTE_TOKENIZER)
-    return PieceEncoder(text), Tokenizer.from_str(text)
+    return PieceEncoder(text, 2), Tokenizer.from_str(text)
 
 
 def library_ids(tokenizer, text):
@@ -58,13 +59,22 @@ def test_piece_encoder_equals_the_library(piece_encoder):
     own, library = piece_encoder
 
     @settings(max_examples=500, deadline=None)
-    @given(SIGNS)
-    def check(text):
-        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library_ids(library, text)
+    @given(st.lists(SIGNS, max_size=5))
+    def check(texts):
+        expected = [[*library_ids(library, text), 2] for text in texts]
+        ids, sizes = own.encode(pa.array(texts, pa.string()))
+        assert ids.tolist() == sum(expected, []) and sizes.tolist() == [*map(len, expected)]
 
     check()
 
 
+def test_piece_encoder_with_little_memory(piece_encoder, monkeypatch):
+    own, library = piece_encoder
+    monkeypatch.setattr(token_files, "PIECES_HELD", 20)
+    for text in TEXTS * 2:
+        assert own.encode(pa.array([text or ""]))[0].tolist() == [*library_ids(library, text or ""), 2]
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(0, 63), st.integers(1, 400)), max_size=20),
