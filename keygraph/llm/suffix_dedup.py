@@ -36,7 +36,7 @@ STRING_BYTES = 100
 GRAM_BYTES = 32
 
 # Bytes of documents hashed at once, and of segments in one suffix array (or one longer document or segment).
-HASHED_BYTES = 8 << 20
+HASHED_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 # A segment starts at most this many strings; it is packed into the low bits of its place.
 MOST_STARTS, START_BITS = 1023, 10
