@@ -44,6 +44,9 @@ SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdef
 BYTES_AT_ONCE = 4 << 20
 WINDOWS_HELD, WORDS_HELD = 1_000_000, 500_000
 
+# Each language's phrases are ranked in this many shares before the best of all shares are.
+SHARES = 256
+
 # Phrases are dealt to this many partitions by their first words.
 PARTITIONS, DEALT_WORDS = 2048, 3
 
@@ -221,9 +224,10 @@ def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = PHR
             cut, parts[cut] AS l, parts[-cut] AS r)))
         """
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = phrases.select("lang", "phrase", "a", "total", scored.alias("found")).select("lang", "phrase", "a", "total", "found.*")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
 
