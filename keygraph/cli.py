@@ -48,6 +48,7 @@ def run(
 
     ``listing`` may supply the input folder's file listing as a table (same
     schema as Spark's ``binaryFile`` source); otherwise the folder is listed.
+    An input folder without any files is an error.
     """
     opts = parse_args(args)
     if lexicon is None and opts.lexicon:
@@ -58,7 +59,8 @@ def run(
         raise ValueError("a tagger is needed: pass --lexicon or --weights")
     if listing is None:
         listing = corpus.listing_from_folder(spark, opts.input, recursive=True)
-    root = opts.input if opts.input.startswith("file:") or "://" in opts.input else "file:" + opts.input
+    root = corpus.listing_root(spark, opts.input)
+    corpus.require_files(listing, root)
     docs = corpus.read_corpus(listing, root)
     lex = tagging.clean_lexicon(lexicon) if weights is None else None
     wts = tagging.clean_tag_weights(weights) if weights is not None else None

@@ -21,6 +21,7 @@ from keygraph.plans import keyword_job
 from keygraph.plans.files_job import refresh_files_job, run_files_job
 from keygraph.plans.tables import LISTING_ROOT, load
 from keygraph.session import materialize, scratch_dir
+from keygraph.sinks.keyword_store import KeywordStore
 from keygraph.sources import corpus
 
 FLAT_FOLDER = "abstracts"
@@ -230,18 +231,11 @@ REFRESH_CUTOFF = "2026-07-01 00:00:00 UTC"
 
 def keywords_refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored keyword table built from early deliveries, then brought up to date with all of them."""
-    files = listing(spark, data_dir)
-    keywords_of = _lexicon_keywords(spark, data_dir)
-    out_dir = scratch_dir(spark, "refreshed-files")
-    first = materialize(
-        corpus.read_corpus_versions(files.where(F.col("modificationTime") < F.lit(REFRESH_CUTOFF).cast("timestamp")), LISTING_ROOT)
-    )
-    start = run_files_job(first.select("doc_id", "text"), keywords_of, out_dir)
-    latest = materialize(corpus.read_corpus_versions(files, LISTING_ROOT))
-    rows, _ = refresh_files_job(
-        start, first, latest, keywords_of, out_dir, scratch_dir(spark, "refreshed-table")
-    )
-    return rows
+    files, keywords_of = listing(spark, data_dir), _lexicon_keywords(spark, data_dir)
+    store, out_dir = KeywordStore(spark, scratch_dir(spark, "refreshed-table")), scratch_dir(spark, "refreshed-files")
+    early = files.where(F.col("modificationTime") < F.lit(REFRESH_CUTOFF).cast("timestamp"))
+    refresh_files_job(store, corpus.read_corpus_versions(early, LISTING_ROOT), keywords_of, out_dir)
+    return refresh_files_job(store, corpus.read_corpus_versions(files, LISTING_ROOT), keywords_of, out_dir)
 
 
 def keywords_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

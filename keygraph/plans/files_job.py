@@ -8,57 +8,27 @@ same arguments it skips finished chunks, rewrites files of a chunk whose rows
 were stored but whose files may be incomplete, and returns exactly the rows of
 one uninterrupted run.
 
-``refresh_files_job`` keeps a stored keyword table current when files are
-delivered again: only documents whose latest version changed are recomputed,
-their rows replaced and their files rewritten.
+``refresh_files_job`` keeps a stored keyword table and the files current when
+documents are delivered again, and works only on those that changed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.session import scratch_dir
+from keygraph.sinks.keyword_store import KeywordFn, KeywordStore
 from keygraph.sinks.keywords import write_keyword_files
-
-KeywordFn = Callable[[DataFrame], DataFrame]
+from keygraph.storage import exists, read_text, write_text
 
 _ROWS = "rows"
 _DONE = "files-written"
 _PLAN = "plan.json"
 
 
-def _fs(uri: str):
-    from pyarrow import fs as pafs
-
-    if "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
-
-
-def _exists(uri: str) -> bool:
-    from pyarrow import fs as pafs
-
-    filesystem, path = _fs(uri)
-    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
-
-
-def _write_marker(uri: str, text: str) -> None:
-    filesystem, path = _fs(uri)
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(text.encode("utf-8"))
-
-
-def _read_marker(uri: str) -> str:
-    filesystem, path = _fs(uri)
-    with filesystem.open_input_stream(path) as src:
-        return src.read().decode("utf-8")
-
-
 def run_files_job(
     documents: DataFrame,
     keywords_of: KeywordFn,
@@ -77,65 +47,42 @@ def run_files_job(
     progress = progress_dir or scratch_dir(spark, "keyword-job")
     plan_uri = f"{progress}/{_PLAN}"
     plan = json.dumps({"chunks": int(chunks), "out_dir": out_dir})
-    if _exists(plan_uri):
-        if json.loads(_read_marker(plan_uri)) != json.loads(plan):
+    if exists(spark, plan_uri):
+        if json.loads(read_text(spark, plan_uri)) != json.loads(plan):
             raise ValueError(f"{progress} belongs to a run with other arguments")
     else:
-        _write_marker(plan_uri, plan)
+        write_text(spark, plan_uri, plan)
 
     chunk_of = F.pmod(F.xxhash64("doc_id"), F.lit(int(chunks)))
     for chunk in range(int(chunks)):
         rows_uri = f"{progress}/{_ROWS}/chunk={chunk}"
         marker = f"{progress}/{_DONE}/{chunk}"
-        if _exists(marker):
+        if exists(spark, marker):
             continue
         part = documents.where(chunk_of == chunk)
-        if not _exists(f"{rows_uri}/_SUCCESS"):
+        if not exists(spark, f"{rows_uri}/_SUCCESS"):
             keywords_of(part).select("doc_id", "rank", "word", "score").write.mode("overwrite").parquet(rows_uri)
         stored = spark.read.parquet(rows_uri)
         write_keyword_files(stored, part.select("doc_id"), out_dir)
-        _write_marker(marker, "done\n")
+        write_text(spark, marker, "done\n")
     return finished_rows(spark, progress)
 
 
 def finished_rows(spark: SparkSession, progress_dir: str) -> DataFrame:
     """The keyword rows of every chunk a job has stored so far."""
     rows_root = f"{progress_dir}/{_ROWS}"
-    if not _exists(rows_root):
+    if not exists(spark, rows_root):
         return spark.createDataFrame([], "doc_id string, rank int, word string, score double")
     return spark.read.option("basePath", rows_root).parquet(rows_root).drop("chunk")
 
 
-def refresh_files_job(
-    stored_rows: DataFrame,
-    stored_versions: DataFrame,
-    versions: DataFrame,
-    keywords_of: KeywordFn,
-    out_dir: str,
-    table_dir: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Bring a stored keyword table up to date with the latest document versions.
-
-    ``stored_versions`` and ``versions`` are ``(doc_id, modificationTime, ...)``
-    of the documents the stored rows were computed from and of the latest
-    listing (``versions`` also carries ``text``).  Documents that are new or
-    whose latest version differs are recomputed and their rows replace the
-    old ones; documents no longer readable lose their rows; all other rows are
-    kept as stored.  Files of changed documents are rewritten.  The new table
-    and version list are written under ``table_dir``; returns both.
+def refresh_files_job(store: KeywordStore, versions: DataFrame, keywords_of: KeywordFn, out_dir: str) -> DataFrame:
+    """Bring a stored keyword table and its files up to date with ``versions``; returns all keyword rows.
+
+    ``versions`` has ``doc_id, modificationTime, text`` of the latest version
+    of every document.  Only new and changed documents are read and written.
+    The file of a document that is gone becomes empty.
     """
-    spark = versions.sparkSession
-    current = versions.select("doc_id", "modificationTime", "text")
-    changed = current.join(
-        stored_versions.select("doc_id", "modificationTime"), ["doc_id", "modificationTime"], "left_anti"
-    )
-    fresh = keywords_of(changed.select("doc_id", "text"))
-    kept = stored_rows.join(changed.select("doc_id"), "doc_id", "left_anti").join(
-        current.select("doc_id"), "doc_id", "left_semi"
-    )
-    merged = kept.unionByName(fresh.select("doc_id", "rank", "word", "score"))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/rows")
-    current.select("doc_id", "modificationTime").write.mode("overwrite").parquet(f"{table_dir}/versions")
-    rows = spark.read.parquet(f"{table_dir}/rows")
-    write_keyword_files(rows.join(changed.select("doc_id"), "doc_id", "left_semi"), changed.select("doc_id"), out_dir)
-    return rows, spark.read.parquet(f"{table_dir}/versions")
+    changed = store.refresh(versions, keywords_of)
+    write_keyword_files(changed.select("doc_id", F.inline("keywords")), changed, out_dir)
+    return store.rows()

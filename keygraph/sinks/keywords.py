@@ -3,22 +3,23 @@
 The file layout holds a document's keywords best first, each followed by a
 line feed, in a UTF-8 file named by its ``doc_id`` under the output folder.  A
 document without keywords gets an empty file.  Files are written by the
-executors: each file is first written to a staging folder of this run and then
-moved into place, so a reader (or a restarted job) never sees a partial file.
-A file that already holds exactly the wanted bytes is left untouched, and
-other files in the output folder are never touched.
+executors: each file is first written under a hidden name beside its place and
+then renamed, so a reader never sees a partial file.  The hidden name is the
+same in every run: a job started again after it was killed while writing
+replaces what it had left, and ends without leftovers.  A file that already
+holds exactly the wanted bytes is left untouched, and other files in the
+output folder are never touched.
 """
 
 from __future__ import annotations
 
-import os
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.session import scratch_dir, ship_package
+from keygraph.session import ship_package
+from keygraph.storage import path_uri
 
 KEYWORD_COLUMNS = ("doc_id", "rank", "word", "score")
 
@@ -29,14 +30,6 @@ def write_keywords_table(keywords: DataFrame, path: str, mode: str = "overwrite"
     return keywords.sparkSession.read.parquet(path)
 
 
-def _local_path(uri: str) -> str:
-    if uri.startswith("file://"):
-        return uri[len("file://") :] or "/"
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    return uri
-
-
 def _safe_name(doc_id: str) -> str:
     parts = [p for p in doc_id.split("/") if p not in ("", ".")]
     if not parts or ".." in parts:
@@ -44,39 +37,43 @@ def _safe_name(doc_id: str) -> str:
     return "/".join(parts)
 
 
-def _file_writer(out_dir: str, staging: str):
-    """Per-partition writer: stage each file, then move it into place."""
+def _unfinished(target: str, attempt: int) -> str:
+    """Where an attempt at a task writes a file before it is renamed to ``target``."""
+    folder, name = posixpath.split(target)
+    return posixpath.join(folder, f".{name}.{attempt}.part")
+
+
+def _file_writer(out_uri: str):
+    """Per-partition writer: write each file under a hidden name, then rename it."""
 
     def write(rows):
         from pyarrow import fs as pafs
+        from pyspark import TaskContext
 
-        filesystem, out_root = pafs.FileSystem.from_uri(out_dir)
-        _, stage_root = pafs.FileSystem.from_uri(staging)
-        filesystem.create_dir(stage_root, recursive=True)
+        filesystem, out_root = pafs.FileSystem.from_uri(out_uri)
+        attempt = TaskContext.get().attemptNumber()
         for row in rows:
-            name = _safe_name(row["doc_id"])
             body = row["body"].encode("utf-8")
-            target = posixpath.join(out_root, name)
-            info = filesystem.get_file_info(target)
-            if info.type == pafs.FileType.File and info.size == len(body):
+            target = posixpath.join(out_root, _safe_name(row["doc_id"]))
+            # What earlier attempts at this task left when they were lost.
+            left = [_unfinished(target, earlier) for earlier in range(attempt)]
+            for info in filesystem.get_file_info(left):
+                if info.type == pafs.FileType.File:
+                    filesystem.delete_file(info.path)
+            unfinished = _unfinished(target, attempt)
+            found, begun = filesystem.get_file_info([target, unfinished])
+            if found.type == pafs.FileType.File and found.size == len(body) and begun.type == pafs.FileType.NotFound:
                 with filesystem.open_input_stream(target) as existing:
                     if existing.read() == body:
                         continue
             filesystem.create_dir(posixpath.dirname(target), recursive=True)
-            temp = posixpath.join(stage_root, uuid.uuid4().hex)
-            with filesystem.open_output_stream(temp) as out:
+            with filesystem.open_output_stream(unfinished) as out:
                 out.write(body)
-            filesystem.move(temp, target)
+            filesystem.move(unfinished, target)
 
     return write
 
 
-def _absolute_uri(path: str) -> str:
-    if "://" in path:
-        return path
-    return "file://" + os.path.abspath(_local_path(path))
-
-
 def keyword_file_bodies(keywords: DataFrame, documents: DataFrame) -> DataFrame:
     """``(doc_id, body)`` for every document: its words by rank, each ending in LF.
 
@@ -103,24 +100,12 @@ def keyword_file_bodies(keywords: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def write_keyword_files(keywords: DataFrame, documents: DataFrame, out_dir: str) -> int:
-    """Write one keyword file per document of ``documents``; returns the number of documents.
-
-    The staging folder lives in the shared folder and is removed by this call
-    once every file has been moved out of it.
-    """
+    """Write one keyword file per document of ``documents``; returns the number of documents."""
     spark = keywords.sparkSession
     ship_package(spark)
-    out_uri = _absolute_uri(out_dir)
-    staging = _absolute_uri(scratch_dir(spark, "keyword-files-staging"))
     bodies = keyword_file_bodies(keywords, documents).cache()
     try:
-        bodies.foreachPartition(_file_writer(out_uri, staging))
-        written = bodies.count()
+        bodies.foreachPartition(_file_writer(path_uri(spark, out_dir)))
+        return bodies.count()
     finally:
         bodies.unpersist()
-    from pyarrow import fs as pafs
-
-    filesystem, stage_root = pafs.FileSystem.from_uri(staging)
-    if filesystem.get_file_info(stage_root).type == pafs.FileType.Directory:
-        filesystem.delete_dir(stage_root)
-    return written

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keygraph.session import ship_package
+from keygraph.storage import full_path
 
 # Statuses of listing entries, in the order they are tested.
 STATUS_HIDDEN = "hidden"
@@ -53,39 +54,40 @@ def gunzip(content: pd.Series) -> pd.Series:
     return content.map(one)
 
 
+def listing_root(spark: SparkSession, folder: str) -> str:
+    """How the paths of a folder's files begin in its listing, however the folder is written.
+
+    Listings hold encoded names, and Spark reports plain ones: a name's own percent sign must outlive the decoding.
+    """
+    return full_path(spark, folder).replace("%", "%25").rstrip("/") + "/"
+
+
 def listing_from_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """The file listing of a folder: ``(path, modificationTime, length, content)``.
 
     Spark's file index already leaves out names starting with ``.`` or ``_``.
     With ``recursive=False`` only files lying directly in the folder are kept.
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        listing = reader.option("recursiveFileLookup", "true").load(path)
-    else:
-        listing = reader.load(path.rstrip("/") + "/*")
-    # Listings hold encoded names, and Spark reports plain ones: a name's own percent sign must outlive the decoding.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    listing = reader.load(full_path(spark, path))
     listing = listing.select(F.replace("path", F.lit("%"), F.lit("%25")).alias("path"), "modificationTime", "length", "content")
     if not recursive:
-        folder = _folder_uri(listing, path)
-        listing = listing.where(F.col("path").startswith(folder) & ~_relative(F.col("path"), folder).contains("/"))
+        listing = listing.where(~_relative(F.col("path"), listing_root(spark, path)).contains("/"))
     return listing
 
 
+def require_files(listing: DataFrame, root: str) -> None:
+    """Raises an error when a listing has nothing below ``root``, as when a folder was misspelt."""
+    if listing.where(F.col("path").startswith(root)).select("path").isEmpty():
+        raise FileNotFoundError(f"no files below {root}")
+
+
 def read_listing(listing: DataFrame, folder: str) -> DataFrame:
     """``(file_name, file_text)`` of every file of a live listing, names relative to the folder."""
-    name = decode_name(_relative(F.col("path"), _folder_uri(listing, folder)))
+    name = decode_name(_relative(F.col("path"), listing_root(listing.sparkSession, folder)))
     return listing.select(name.alias("file_name"), decode_text(F.col("content")).alias("file_text"))
 
 
-def _folder_uri(listing: DataFrame, path: str) -> str:
-    # binaryFile reports qualified URIs (file:/x/y); accept a plain path too.
-    path = path.replace("%", "%25").rstrip("/") + "/"
-    if "://" in path or path.startswith("file:"):
-        return path.replace("file:///", "file:/")
-    return "file:" + path
-
-
 def _relative(path, root: str):
     return F.substring(path, len(root) + 1, 1 << 30)
 
@@ -172,9 +174,11 @@ def read_corpus_folder(spark: SparkSession, path: str, recursive: bool = False)
     """``documents(doc_id, text)`` of a folder of text files, as the keyword job reads it.
 
     ``doc_id`` is the file name, or the path below ``path`` when recursive.
+    A folder without any files is an error.
     """
-    listing = listing_from_folder(spark, path, recursive)
-    return read_corpus(listing, _folder_uri(listing, path))
+    listing, root = listing_from_folder(spark, path, recursive), listing_root(spark, path)
+    require_files(listing, root)
+    return read_corpus(listing, root)
 
 
 def corpus_file_report(listing: DataFrame, root: str) -> DataFrame:
