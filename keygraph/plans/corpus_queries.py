@@ -91,6 +91,11 @@ def keywords_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files_job(spark, read_corpus(spark, data_dir), _lexicon_keywords(spark, data_dir), "keywords")
 
 
+def keyphrases_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyphrases of each file: keywords that stand side by side in its text, joined to terms."""
+    return keyword_job.extract_keyphrases(read_corpus(spark, data_dir), lexicon=_lexicon(spark, data_dir))
+
+
 def keywords_from_files_model_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder job with the weight-model tagger."""
     return _files_job(spark, read_corpus(spark, data_dir), _model_keywords(spark, data_dir), "keywords-model")

@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.functions.text import trim_space
+from keygraph.functions.text import norm_tag, trim_space
 from keygraph.operators.graph import distinct_edges, pagerank, window_pairs
 from keygraph.operators.ordinal import dense_ordinal
+from keygraph.operators.phrases import keyphrases
 from keygraph.operators.ranking import top_k
 from keygraph.operators.tagging import (
     DEFAULT_TAGS,
@@ -29,6 +30,7 @@ from keygraph.operators.tagging import (
     pos_tag_model,
 )
 from keygraph.operators.text import split_lines, tokenize
+from keygraph.session import materialize
 from keygraph.sources.corpus import balanced
 
 WINDOW = 4
@@ -134,3 +136,28 @@ def extract_keywords(
     """
     candidates = candidates_from_documents(documents, lexicon, weights, tags, keys)
     return keywords_from_candidates(candidates, window, iterations, k, keys)
+
+
+def extract_keyphrases(
+    documents: DataFrame,
+    *,
+    lexicon: DataFrame | None = None,
+    weights: DataFrame | None = None,
+    window: int = WINDOW,
+    iterations: int = ITERATIONS,
+    k: int = K,
+    tags: Sequence[str] = DEFAULT_TAGS,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The phrases that each document's keywords form: ``(*keys, phrase, words, occurrences, best_rank)``.
+
+    Keywords are those of ``extract_keywords``; see ``keyphrases`` for what
+    counts as a phrase.  The text is tagged once, for both.
+    """
+    keys = list(keys)
+    tagged = tag_documents(documents, lexicon, weights, keys)
+    candidates = materialize(
+        tagged.where(norm_tag(F.col("tag")).isin(*[tag.upper() for tag in tags])).select(*keys, "line_no", "tok_no", "token", "tag")
+    )
+    words = filter_candidates(candidates, tags, keys)
+    return keyphrases(candidates, keywords_from_candidates(words, window, iterations, k, keys), keys)
