@@ -14,12 +14,16 @@ normalise, so the recursion is written out here as joins and aggregations.
 ``keys`` names the columns that identify one graph (``("doc_id",)`` by
 default).  Every join and aggregation is keyed by ``keys`` plus a word, so a
 graph that holds a large share of all edges is still spread over many tasks.
+In a document's graph a word has at most as many edges as the document has
+distinct words.  In a graph of many documents one word can have most of the
+edges; these are dealt to ``parts`` per word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +36,8 @@ PAIR_BUCKET_BITS = 12
 # Up to this reach, pairs come from ``lead`` inside bucketed windows; beyond it
 # from an equi-join on the target position, which needs no per-offset column.
 MAX_LEAD_REACH = 64
+# Parts to which the edges of one word are dealt in graphs that many documents form together.
+MERGED_PARTS = 64
 DEFAULT_DAMPING = 0.85
 
 
@@ -124,28 +130,55 @@ def init_ranks(edges: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame
     return edges.select(*keys, F.col("src").alias("word")).distinct().withColumn("score", F.lit(1.0))
 
 
-def _weighted(edges: DataFrame, keys: list[str]) -> DataFrame:
-    # The degree comes from a window over each source's edges: one shuffle on
-    # (keys, src), which the rank joins then reuse, and no join back.
-    per_source = Window.partitionBy(*keys, "src")
-    return edges.select(*keys, "src", "dst").withColumn(
-        "out_degree", F.count(F.lit(1)).over(per_source).cast("int")
-    )
+class DealtEdges(NamedTuple):
+    """Edges stored by source word, ready for any number of steps.
+
+    With several parts per word, ``edges`` ``(*keys, src, part, dst)`` lie
+    together by source and part, so the edges of one word fill several tasks
+    in every step.  ``sources`` ``(*keys, src, out_degree)`` then has a row
+    for each ``part``, with the word's out-degree in all of them.
+    """
+
+    edges: DataFrame
+    sources: DataFrame
+
+
+def deal_edges(edges: DataFrame, keys: Sequence[str] = ("doc_id",), parts: int = 1, store: bool = True) -> DealtEdges:
+    """Distinct ``edges`` dealt to ``parts`` parts per source; with ``store`` both tables are computed once and kept.
+
+    Counts are taken per part first, so no task needs all edges of a word.
+    """
+    keys = _keys(keys)
+    part = F.pmod(F.xxhash64("dst"), F.lit(int(parts))).cast("int") if parts > 1 else F.lit(0)
+    split = ["part"] if parts > 1 else []
+    dealt = edges.select(*keys, "src", part.alias("part"), "dst").repartition(*keys, "src", *split)
+    dealt = materialize(dealt, keep_partitioning=True) if store else dealt
+    sources = dealt.groupBy(*keys, "src", *split).agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
+    if parts > 1:
+        total = sources.groupBy(*keys, "src").agg(F.sum("out_degree").cast("int").alias("out_degree"))
+        sources = sources.drop("out_degree").join(total, [*keys, "src"])
+    return DealtEdges(dealt, materialize(sources, keep_partitioning=parts == 1) if store else sources)
+
+
+def _send(dealt: DealtEdges, scored: DataFrame, keys: list[str]) -> DataFrame:
+    """What each edge carries, given ``dealt.sources`` with the ``score`` of their words."""
+    split = ["part"] if "part" in scored.columns else []
+    sent = scored.select(*keys, "src", *split, (F.col("score") / F.col("out_degree")).alias("contribution"))
+    return dealt.edges.join(sent, [*keys, "src", *split]).select(*keys, "src", "dst", "contribution")
 
 
 def rank_contributions(
-    edges: DataFrame, ranks: DataFrame, keys: Sequence[str] = ("doc_id",), weighted: DataFrame | None = None
+    edges: DataFrame, ranks: DataFrame, keys: Sequence[str] = ("doc_id",), dealt: DealtEdges | None = None
 ) -> DataFrame:
     """``(*keys, src, dst, contribution)``: what each ranked word sends along each edge.
 
     A word with score ``s`` and out-degree ``n`` sends ``s / n`` to every
-    target.  Words without a score send nothing.
+    target.  Words without a score send nothing.  Steps that follow each other
+    share ``dealt``, the edges as ``deal_edges`` stores them.
     """
     keys = _keys(keys)
-    weighted = weighted if weighted is not None else _weighted(edges, keys)
-    return weighted.join(ranks.withColumnRenamed("word", "src"), [*keys, "src"]).select(
-        *keys, "src", "dst", (F.col("score") / F.col("out_degree")).alias("contribution")
-    )
+    dealt = dealt or deal_edges(edges, keys, store=False)
+    return _send(dealt, dealt.sources.join(ranks.withColumnRenamed("word", "src"), [*keys, "src"]), keys)
 
 
 def _teleport(damping: float) -> float:
@@ -176,34 +209,29 @@ def pagerank(
     keys: Sequence[str] = ("doc_id",),
     damping: float = DEFAULT_DAMPING,
     checkpoint_every: int = 10,
+    parts: int = 1,
 ) -> DataFrame:
     """Scores ``(*keys, word, score)`` after ``iterations`` steps of the recursion.
 
     ``edges`` must be distinct (see ``distinct_edges``).  The steps extend one
     lazy plan; every ``checkpoint_every`` steps the scores are checkpointed to
-    the shared folder so long runs keep a short lineage.  The edges with
-    their degrees are stored once up front, since every step reads them.
+    the shared folder so long runs keep a short lineage.  The edges are
+    stored once up front, since every step reads them.  ``parts`` deals the
+    edges of each word to that many tasks, for graphs of many documents.
     """
     keys = _keys(keys)
     if int(iterations) <= 0:
         return init_ranks(edges, keys)
-    if int(iterations) == 1:
-        return update_ranks(_first_contributions(_weighted(edges, keys), keys), keys, damping)
-    # Every step reads the edges with their source's degree; store them once.
-    weighted = materialize(_weighted(edges, keys), keep_partitioning=True)
-    # Every source starts at 1.0, so the first step needs no join.
-    ranks = update_ranks(_first_contributions(weighted, keys), keys, damping)
+    dealt = deal_edges(edges, keys, parts)
+    # Every source starts at 1.0, so the first step needs no ranks.
+    ranks = update_ranks(_send(dealt, dealt.sources.withColumn("score", F.lit(1.0)), keys), keys, damping)
     for step in range(1, int(iterations)):
         if checkpoint_every and step % checkpoint_every == 0:
             ranks = materialize(ranks)
-        ranks = update_ranks(rank_contributions(edges, ranks, keys, weighted), keys, damping)
+        ranks = update_ranks(rank_contributions(edges, ranks, keys, dealt), keys, damping)
     return ranks
 
 
-def _first_contributions(weighted: DataFrame, keys: list[str]) -> DataFrame:
-    return weighted.select(*keys, "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("contribution"))
-
-
 def pagerank_until_stable(
     edges: DataFrame,
     keys: Sequence[str] = ("doc_id",),
@@ -220,13 +248,13 @@ def pagerank_until_stable(
     result is checkpointed, which keeps the lineage one step deep.
     """
     keys = _keys(keys)
-    weighted = materialize(_weighted(edges, keys), keep_partitioning=True)
-    active = materialize(init_ranks(weighted, keys))
+    dealt = deal_edges(edges, keys)
+    active = materialize(init_ranks(dealt.sources, keys))
     finished: list[DataFrame] = []
     steps = 0
     while steps < max_iterations and not active.isEmpty():
         steps += 1
-        nxt = update_ranks(rank_contributions(edges, active, keys, weighted), keys, damping)
+        nxt = update_ranks(rank_contributions(edges, active, keys, dealt), keys, damping)
         compared = active.alias("a").join(nxt.alias("b"), [*keys, "word"], "full_outer")
         moved = (
             F.col("a.score").isNull()

@@ -62,14 +62,18 @@ def _merged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.distinct_edges(load(spark, data_dir, "word_edges"), keys=())
 
 
+def _merged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(_merged_edges(spark, data_dir), ITERATIONS, keys=(), parts=graph.MERGED_PARTS)
+
+
 def pagerank_one_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of one corpus-wide graph: the distinct edges of all documents merged."""
-    return graph.pagerank(_merged_edges(spark, data_dir), ITERATIONS, keys=())
+    return _merged_scores(spark, data_dir)
 
 
 def top_k_one_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best words of the corpus-wide merged graph."""
-    return top_k_words(graph.pagerank(_merged_edges(spark, data_dir), ITERATIONS, keys=()), 20, keys=())
+    return top_k_words(_merged_scores(spark, data_dir), 20, keys=())
 
 
 def frequent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

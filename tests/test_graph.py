@@ -123,6 +123,19 @@ def test_one_graph_without_keys(spark):
     assert [(r.rank, r.word) for r in best] == [(1, "c")]
 
 
+@pytest.mark.parametrize("iterations", [0, 1, 2, 4])
+def test_edges_of_one_word_fill_several_tasks_and_change_no_score(spark, iterations):
+    pairs = {("hub", f"w{at}") for at in range(300)} | {(f"w{at}", f"w{at * 7 % 300}") for at in range(300)} | {("w5", "hub")}
+    edges = spark.createDataFrame(sorted(pairs), "src string, dst string")
+    dealt = graph.deal_edges(edges, keys=(), parts=32).edges
+    holding = dealt.where("src = 'hub'").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert holding > 4 and dealt.select("src", "dst").distinct().count() == len(pairs)
+    expected = {word: float(score) for word, score in model.scores(pairs, iterations).items()}
+    for parts in (1, 32):
+        got = {row.word: row.score for row in graph.pagerank(edges, iterations, keys=(), parts=parts).collect()}
+        assert got == pytest.approx(expected)
+
+
 def test_until_stable_stops_each_document(spark):
     cands = candidates(spark, {1: "a b c a".split(), 2: "a b c d".split()})
     edges = keyword_job.edges_from_candidates(cands, 2)
