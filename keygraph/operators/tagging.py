@@ -6,13 +6,14 @@ tag with a linear model over context features (the word, its neighbours in the
 line and its last three letters) and takes the best.  Both need only the line's
 own tokens, which ``tokenize(context=True)`` supplies without a shuffle.
 
-Dictionaries and weight tables are joined by broadcast only after their row
-count is checked; a larger table falls back to a shuffle join.
+Dictionaries and weight tables are joined by broadcast only after their size
+is checked; a larger table falls back to a shuffle join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from keygraph.functions.text import norm_tag, trim_space
 from keygraph.operators.ordinal import dense_ordinal
 from keygraph.session import materialize
 
-# Largest dictionary or weight table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dictionary or weight table that is sent to every task, in bytes as text.
+BROADCAST_BYTES = 64 << 20
 
 # Tags that make a candidate word by default: singular noun, plain adjective.
 DEFAULT_TAGS = ("NN", "JJ")
@@ -35,9 +36,10 @@ SENTENCE_ENDS = (".", "!", "?")
 ADJECTIVE_SUFFIXES = ("ble", "ous", "ful", "ive", "less", "al", "ic")
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``limit`` bytes as text, else unchanged."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df
 
 
 def clean_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -124,11 +126,6 @@ def clean_tag_weights(weights: DataFrame) -> DataFrame:
 MODEL_FEATURES = ("bias", "w", "p", "n", "s3")
 
 
-# Most competing tags for which the model tagger scores with a fixed tag list;
-# above it, tags are read from per-feature maps row by row.
-TAG_LIST_LIMIT = 256
-
-
 def _model_context(tokens: DataFrame, keys: list[str]) -> DataFrame:
     if "prev_token" in tokens.columns and "next_token" in tokens.columns:
         return tokens
@@ -149,20 +146,13 @@ def _feature_values() -> dict:
     }
 
 
-def competing_tags(weights: DataFrame, limit: int = TAG_LIST_LIMIT) -> list[tuple[str, float]] | None:
+def competing_tags(weights: DataFrame) -> list[tuple[str, float]]:
     """``(tag, bias weight)`` of every tag with a ``bias`` weight, sorted by tag.
 
-    None when there are more than ``limit`` such tags.  ``weights`` is
-    cleaned, so each tag has one ``bias`` row.
+    ``weights`` is cleaned, so this is one row for each tag of the tag set.
     """
-    rows = (
-        weights.where((F.col("feature") == "bias") & F.col("tag").isNotNull())
-        .select("tag", "weight")
-        .orderBy("tag")
-        .limit(limit + 1)
-        .collect()
-    )
-    return None if len(rows) > limit else [(r.tag, r.weight) for r in rows]
+    rows = weights.where((F.col("feature") == "bias") & F.col("tag").isNotNull()).select("tag", "weight")
+    return [(row.tag, row.weight) for row in rows.orderBy("tag").collect()]
 
 
 def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -174,74 +164,42 @@ def pos_tag_model(tokens: DataFrame, weights: DataFrame, keys: Sequence[str] = (
     ``weights`` is a cleaned table (see ``clean_tag_weights``).  Every tag with
     a ``bias`` weight competes; ties go to the smallest tag.
 
-    The competing tags are a short list (checked against ``TAG_LIST_LIMIT``).
-    Their bias weights, which every token adds, become constants of the
-    expression, and each other feature's weights become one array aligned
-    with the tag list.  A token is scored with four joins and fixed array
-    reads, all inside generated code, without exploding tokens into per-tag
-    rows.
+    The bias weights, which every token adds, become one constant array in the
+    order of the tags, and each other feature's weights become another.  A
+    token is scored with four joins and the sum of five arrays, without
+    exploding tokens into per-tag rows.
     """
     keys = list(keys)
     tags = competing_tags(weights)
-    if tags is None:
-        return _pos_tag_model_maps(tokens, weights, keys)
     scored = _model_context(tokens, keys)
     if not tags:
         return scored.withColumn("tag", F.lit(None).cast("string"))
     names = [t for t, _ in tags]
+    # Weights are stored negated: the best tag then has the least total.  NaN
+    # counts as the largest number, as in Spark's ordering.
     per_feature = (
         weights.where(F.col("tag").isin(*names) & (F.col("feature") != "bias"))
         .groupBy("feature")
         .agg(F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_m"))
-        .select("feature", F.array(*[F.col("_m")[F.lit(t)] for t in names]).alias("_a"))
+        .select("feature", F.array(*[-F.coalesce(F.col("_m")[F.lit(t)], F.lit(0.0)) for t in names]).alias("_a"))
     )
     arrays = broadcast_if_small(per_feature)
     feature_values = _feature_values()
-    slots = MODEL_FEATURES[1:]
+    nothing = F.array(*[F.lit(-0.0)] * len(names))
+    columns, slots = scored.columns, MODEL_FEATURES[1:]
     for slot in slots:
         side = arrays.select(F.col("feature").alias(f"_f_{slot}"), F.col("_a").alias(f"_a_{slot}"))
-        scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
-        scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")
-
-    # The best tag has the least negated total (NaN counts as the largest, as
-    # in Spark's ordering); ties go to the smallest tag.  Each total stands in
-    # the expression once, so a filter on the tag stays small enough to compile.
-    def candidate(i: int, tag: str, bias: float):
-        total = F.lit(bias)
-        for slot in slots:
-            total = total + F.coalesce(F.get(F.col(f"_a_{slot}"), i), F.lit(0.0))
-        return F.struct((-total).alias("negated"), F.lit(tag).alias("tag"))
-
-    best = F.array_min(F.array(*[candidate(i, tag, bias) for i, (tag, bias) in enumerate(tags)]))["tag"]
-    helper = [c for slot in slots for c in (f"_k_{slot}", f"_f_{slot}", f"_a_{slot}")]
-    return scored.withColumn("tag", best).drop(*helper)
-
-
-def _pos_tag_model_maps(tokens: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """``pos_tag_model`` for any number of tags: per-feature maps read row by row."""
-    scored = _model_context(tokens, keys)
-    feature_values = _feature_values()
-    per_feature = weights.groupBy("feature").agg(
-        F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_m")
-    )
-    maps = broadcast_if_small(per_feature)
-    for slot in MODEL_FEATURES:
-        source = maps
-        if slot == "bias":
-            source = F.broadcast(per_feature.where(F.col("feature") == "bias"))
-        side = source.select(F.col("feature").alias(f"_f_{slot}"), F.col("_m").alias(f"_m_{slot}"))
-        scored = scored.withColumn(f"_k_{slot}", feature_values[slot])
-        scored = scored.join(side, scored[f"_k_{slot}"] == side[f"_f_{slot}"], "left")
-
-    def candidate(tag):
-        total = F.col("_m_bias")[tag]
-        for slot in MODEL_FEATURES[1:]:
-            total = total + F.coalesce(F.col(f"_m_{slot}")[tag], F.lit(0.0))
-        return F.struct((-total).alias("_neg"), tag.alias("tag"))
-
-    best = F.array_min(F.transform(F.map_keys(F.col("_m_bias")), candidate)).getField("tag")
-    helper = [c for slot in MODEL_FEATURES for c in (f"_k_{slot}", f"_f_{slot}", f"_m_{slot}")]
-    return scored.withColumn("tag", best).drop(*helper)
+        scored = scored.join(side, feature_values[slot] == side[f"_f_{slot}"], "left")
+        scored = scored.withColumn(f"_a_{slot}", F.coalesce(f"_a_{slot}", nothing)).drop(f"_f_{slot}")
+
+    # Arrays are added whole: written out tag by tag, the generated code is too long for the JVM to compile.
+    # Exploding a single array keeps filters on the tag behind the totals, which are so computed once.
+    bias = F.array(*[F.lit(-weight) for _, weight in tags])
+    totals = reduce(lambda so_far, slot: F.zip_with(so_far, f"_a_{slot}", lambda a, b: a + b), slots, bias)
+    scored = scored.select(*columns, F.explode(F.array(totals)).alias("_totals"))
+    # The first of equal totals belongs to the smallest tag.
+    best = F.array_position("_totals", F.array_min("_totals"))
+    return scored.select(*columns, F.get(F.array(*map(F.lit, names)), (best - 1).cast("int")).alias("tag"))
 
 
 def filter_candidates(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,16 +102,27 @@ def test_model_tagger(spark):
     assert got == [(0, "DT"), (0, "NN"), (1, "TO"), (1, "VB"), (2, "NN")]
 
 
-def test_model_tagger_paths_agree_on_the_tables(spark, tiny_dir):
+def plain_tag(weights, token, before, after):
+    """The best tag by adding each tag's weights in the order of the features; NaN loses, ties go to the smallest tag."""
+    low = token.lower()
+    features = [f"w={low}", before and f"p={before.lower()}", after and f"n={after.lower()}", len(low) > 2 and f"s3={low[-3:]}"]
+
+    def total(tag):
+        value = -weights["bias", tag]
+        for feature in features:
+            value -= weights.get((feature, tag), 0.0)
+        return (math.isnan(value), value, tag)
+
+    return min((tag for feature, tag in weights if feature == "bias"), key=total, default=None)
+
+
+def test_model_tagger_matches_plain_scoring(spark, tiny_dir):
     weights = tagging.clean_tag_weights(spark.read.parquet(f"{tiny_dir}/tag_weights.parquet"))
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text")
-    tokens = tokenize(split_lines(docs), context=True)
-    key = ["doc_id", "line_no", "tok_no"]
-    fast = tagging.pos_tag_model(tokens, weights).select(*key, F.col("tag").alias("fast"))
-    maps = tagging._pos_tag_model_maps(tokens, weights, ["doc_id"]).select(*key, F.col("tag").alias("maps"))
-    both = fast.join(maps, key, "full_outer")
-    assert both.count() == tokens.count()
-    assert both.where(~F.col("fast").eqNullSafe(F.col("maps"))).count() == 0
+    rows = tagging.pos_tag_model(tokenize(split_lines(docs), context=True), weights).collect()
+    table = {(row.feature, row.tag): row.weight for row in weights.collect()}
+    assert len(rows) > 10_000
+    assert [row.tag for row in rows] == [plain_tag(table, row.token, row.prev_token, row.next_token) for row in rows]
 
 
 def test_model_tagger_ties_single_and_no_tags(spark):
@@ -126,7 +139,7 @@ def test_model_tagger_ties_single_and_no_tags(spark):
     assert tags([("w=a", "NN", 1.0)]) == [None, None]
 
 
-def test_model_tagger_paths_agree_on_odd_weights(spark):
+def test_model_tagger_with_odd_weights(spark):
     docs = spark.createDataFrame([(1, "a b c the"), (2, "b a")], "doc_id long, text string")
     tokens = tokenize(split_lines(docs), context=True)
     nan, inf = float("nan"), float("inf")
@@ -136,10 +149,10 @@ def test_model_tagger_paths_agree_on_odd_weights(spark):
         "feature string, tag string, weight double",
     )
     key = ["doc_id", "line_no", "tok_no"]
-    fast = [(r.doc_id, r.tok_no, r.tag) for r in tagging.pos_tag_model(tokens, weights).orderBy(*key).collect()]
-    maps = [(r.doc_id, r.tok_no, r.tag) for r in tagging._pos_tag_model_maps(tokens, weights, ["doc_id"]).orderBy(*key).collect()]
-    assert fast == maps
-    assert [t for _, _, t in fast] == ["VB", "NN", "NN", "NN", "NN", "VB"]
+    rows = tagging.pos_tag_model(tokens, weights).orderBy(*key).collect()
+    table = {(row.feature, row.tag): row.weight for row in weights.collect()}
+    assert [row.tag for row in rows] == [plain_tag(table, row.token, row.prev_token, row.next_token) for row in rows]
+    assert [row.tag for row in rows] == ["VB", "NN", "NN", "NN", "NN", "VB"]
 
 
 END_TO_END = "the fast graph engine is a large graph\nthe graph model of sparse text."
