@@ -152,6 +152,7 @@ def deal_edges(edges: DataFrame, keys: Sequence[str] = ("doc_id",), parts: int =
     part = F.pmod(F.xxhash64("dst"), F.lit(int(parts))).cast("int") if parts > 1 else F.lit(0)
     split = ["part"] if parts > 1 else []
     dealt = edges.select(*keys, "src", part.alias("part"), "dst").repartition(*keys, "src", *split)
+    dealt = dealt.sortWithinPartitions(*keys, "src", *split)
     dealt = materialize(dealt, keep_partitioning=True) if store else dealt
     sources = dealt.groupBy(*keys, "src", *split).agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
     if parts > 1:
@@ -161,10 +162,14 @@ def deal_edges(edges: DataFrame, keys: Sequence[str] = ("doc_id",), parts: int =
 
 
 def _send(dealt: DealtEdges, scored: DataFrame, keys: list[str]) -> DataFrame:
-    """What each edge carries, given ``dealt.sources`` with the ``score`` of their words."""
+    """What each edge carries, given ``dealt.sources`` with the ``score`` of their words.
+
+    Stored edges are in the order a merge join needs.  Without the hint, Spark
+    can take stored tables for small ones and send them to every task.
+    """
     split = ["part"] if "part" in scored.columns else []
     sent = scored.select(*keys, "src", *split, (F.col("score") / F.col("out_degree")).alias("contribution"))
-    return dealt.edges.join(sent, [*keys, "src", *split]).select(*keys, "src", "dst", "contribution")
+    return dealt.edges.join(sent.hint("merge"), [*keys, "src", *split]).select(*keys, "src", "dst", "contribution")
 
 
 def rank_contributions(
@@ -178,7 +183,7 @@ def rank_contributions(
     """
     keys = _keys(keys)
     dealt = dealt or deal_edges(edges, keys, store=False)
-    return _send(dealt, dealt.sources.join(ranks.withColumnRenamed("word", "src"), [*keys, "src"]), keys)
+    return _send(dealt, dealt.sources.hint("merge").join(ranks.withColumnRenamed("word", "src"), [*keys, "src"]), keys)
 
 
 def _teleport(damping: float) -> float:
