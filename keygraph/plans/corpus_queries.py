@@ -17,6 +17,7 @@ from keygraph.functions.text import lines_of, tokens_of, utc_date
 from keygraph.operators import graph, tagging
 from keygraph.operators.text import split_lines as split_lines_op
 from keygraph.operators.text import tokenize as tokenize_op
+from keygraph.operators.word_endings import tag_new_words
 from keygraph.plans import keyword_job
 from keygraph.plans.files_job import refresh_files_job, run_files_job
 from keygraph.plans.tables import LISTING_ROOT, load
@@ -274,3 +275,14 @@ def write_keywords_files(spark: SparkSession, data_dir: str) -> DataFrame:
     written = corpus.read_listing(corpus.listing_from_folder(spark, out_dir, recursive=True), out_dir)
     names = docs.select(F.col("doc_id").alias("file_name"))
     return names.join(written, "file_name", "left").select("file_name", F.coalesce("file_text", F.lit("")).alias("file_text"))
+
+
+def lexicon_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus words that the lexicon lacks, each with a tag learned from the endings of known words.
+
+    The extended lexicon is stored as a table of one row per word.
+    """
+    lexicon = materialize(tagging.clean_lexicon(_lexicon(spark, data_dir)).select("word", "tag"))
+    new = materialize(tag_new_words(tokenize(spark, data_dir), lexicon))
+    lexicon.unionByName(new.select("word", "tag")).write.parquet(scratch_dir(spark, "extended-lexicon"))
+    return new
