@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keygraph.operators import graph
+from keygraph.operators.ordinal import gather_groups
 from keygraph.operators.ranking import order_by_score, score_margin, top_k
 from keygraph.plans import keyword_job
 from tests import exact_model as model
@@ -182,3 +183,32 @@ def test_score_margin_matches_exact_model(spark, docs, k):
             assert row.margin == pytest.approx(ranked[k - 1][1] - ranked[k][1], abs=1e-9)
             six_places = [math.floor(s * 1e6 + 0.5001) for _, s in ranked[k - 1 : k + 1]]
             assert row.tie == (six_places[0] == six_places[1])
+
+
+def test_graphs_stop_alike_whether_ranked_in_one_task_or_step_by_step(spark):
+    docs = {1: "a b c a".split(), 2: "a b c d".split(), 3: "a b a c b d a c c".split(), 4: "x x y x z y".split()}
+    edges = keyword_job.edges_from_candidates(candidates(spark, docs), 3)
+    whole, stepwise = (
+        {(r.doc_id, r.word): (r.score, r.iterations) for r in graph.pagerank_until_stable(edges, max_iterations=12, small_edges=limit).collect()}
+        for limit in (100, 1)
+    )
+    assert whole.keys() == stepwise.keys() and {key[0] for key in whole} == {1, 3, 4}
+    for key, (score, iterations) in stepwise.items():
+        assert whole[key] == (pytest.approx(score, abs=1e-12), iterations)
+
+
+@pytest.mark.parametrize("small", [False, True])
+@pytest.mark.parametrize("iterations", [1, 2, 5])
+def test_ranking_gathered_documents_shuffles_no_edges(spark, small, iterations):
+    docs = {d: [f"w{i * (d + 3) % 7}" for i in range(20 + d)] for d in range(6)}
+    gathered, done = gather_groups(candidates(spark, docs), ["doc_id"])
+    edges = keyword_job.edges_from_candidates(gathered, 4)
+    ranks = graph.pagerank(edges, iterations, small=small)
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert done and plan.count("Exchange hashpartitioning") == 1
+    expected = {
+        (d, w): pytest.approx(float(s))
+        for d, words in docs.items()
+        for w, s in model.scores(set(model.pairs(words, 4)), iterations).items()
+    }
+    assert {(r.doc_id, r.word): r.score for r in ranks.collect()} == expected
