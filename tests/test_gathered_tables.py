@@ -52,3 +52,18 @@ def tables(spark, tmp_path_factory):
 def test_a_sweep_over_windows_works_in_small_partitions(spark, tables, monkeypatch):
     monkeypatch.setattr(candidate_queries, "SWEPT_ROWS", 2)
     assert _most_partitions(candidate_queries.keywords_window_sweep(spark, tables)) == 36
+
+
+def test_similar_texts_are_compared_where_their_runs_are_stored(spark):
+    texts = [(1, "a b c d e f g h i j k l m"), (2, "a b c d e f g h i j k l m n"), (3, "o p q r s")]
+    texts += texts[:1]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _, pairs = similar_texts(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert {(row.a, row.b) for row in pairs.collect()} == {(1, 2)}
+        # Sets of runs move once, for the second text of each pair.
+        moved = re.findall(r"Exchange hashpartitioning\((\w+)#", _plan(pairs).split("Initial Plan")[-1])
+        assert moved.count("doc_id") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
