@@ -49,6 +49,18 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        tagged_queries.keywords_from_tagged,
+    ],
+)
+def test_tagged_tokens_are_shuffled_by_document_only(spark, tables, query):
+    plan = _plan(query(spark, tables))
+    assert re.search(r"hashpartitioning\(doc_id#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, line_no", plan)
+
+
 def test_a_sweep_over_windows_works_in_small_partitions(spark, tables, monkeypatch):
     monkeypatch.setattr(candidate_queries, "SWEPT_ROWS", 2)
     assert _most_partitions(candidate_queries.keywords_window_sweep(spark, tables)) == 36
