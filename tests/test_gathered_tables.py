@@ -55,6 +55,7 @@ def tables(spark, tmp_path_factory):
         tagged_queries.keywords_from_tagged,
         tagged_queries.keywords_from_tagged_wide_tags,
         tagged_queries.filter_candidates_wide_tags,
+        accuracy_queries.keyword_accuracy,
     ],
 )
 def test_tagged_tokens_are_shuffled_by_document_only(spark, tables, query):
