@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keygraph.functions.text import norm_tag
 from keygraph.operators.tagging import broadcast_if_small
+from keygraph.session import materialize
 
 # How many counts the tags' shares weigh against what was counted for a feature.
 PRIOR_COUNTS = 0.5
@@ -41,11 +42,12 @@ def train_sequence_tagger(tagged: DataFrame, keys: Sequence[str] = ("doc_id",))
     rows = tagged.select(*keys, "line_no", "tok_no", "token", F.nullif(norm_tag(F.col("tag")), F.lit("")).alias("tag"))
     first = F.row_number().over(line) == 1
     rows = rows.withColumn("before", F.when(first, LINE_START).otherwise(F.lag("tag").over(line))).where("tag IS NOT NULL")
-    # One row for each tag of the tag set.
-    shares = [(row.tag, row["count"]) for row in rows.groupBy("tag").count().orderBy("tag").collect()]
-    total = sum(count for _, count in shares)
     known = F.array(*_features(F.col("token")), F.concat(F.lit("t="), F.col("before")), F.lit("bias"))
     counts = rows.select("tag", F.explode(known).alias("feature")).where("feature IS NOT NULL").groupBy("feature", "tag").count()
+    counts = materialize(counts)
+    # Every token has the bias: one row for each tag of the tag set.
+    shares = [(row.tag, row["count"]) for row in counts.where("feature = 'bias'").orderBy("tag").collect()]
+    total = sum(count for _, count in shares)
     counted = counts.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("own"), F.sum("count").alias("all"))
 
     def weight(tag: str, count: int) -> Column:

@@ -69,6 +69,13 @@ def test_a_sweep_over_windows_works_in_small_partitions(spark, tables, monkeypat
     assert _most_partitions(candidate_queries.keywords_window_sweep(spark, tables)) == 36
 
 
+def test_training_a_sequence_tagger_reads_the_tokens_once(spark, tables):
+    tokens = spark.read.parquet(f"{tables}/tagged_tokens.parquet")
+    token, seen = _counting(spark, F.col("token"))
+    assert train_sequence_tagger(tokens.withColumn("token", token)).count() > 0
+    assert seen.value == tokens.count()
+
+
 def test_similar_texts_are_compared_where_their_runs_are_stored(spark):
     texts = [(1, "a b c d e f g h i j k l m"), (2, "a b c d e f g h i j k l m n"), (3, "o p q r s")]
     texts += texts[:1]
