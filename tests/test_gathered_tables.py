@@ -69,6 +69,14 @@ def test_a_sweep_over_windows_works_in_small_partitions(spark, tables, monkeypat
     assert _most_partitions(candidate_queries.keywords_window_sweep(spark, tables)) == 36
 
 
+def test_agreement_reads_the_tagged_tokens_once(spark):
+    gold, seen = _counting(spark, F.lit("NN"))
+    rows = spark.range(10).select(gold.alias("gold"), F.when(F.col("id") < 4, "NN").otherwise("JJ").alias("predicted"))
+    found = {row.tag: (row.gold, row.predicted, row.correct) for row in tagged_queries.agreement(rows).collect()}
+    assert found == {"NN": (10, 4, 4), "JJ": (0, 6, 0)}
+    assert seen.value == 10
+
+
 def test_training_a_sequence_tagger_reads_the_tokens_once(spark, tables):
     tokens = spark.read.parquet(f"{tables}/tagged_tokens.parquet")
     token, seen = _counting(spark, F.col("token"))
