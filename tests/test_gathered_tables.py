@@ -69,6 +69,16 @@ def test_a_sweep_over_windows_works_in_small_partitions(spark, tables, monkeypat
     assert _most_partitions(candidate_queries.keywords_window_sweep(spark, tables)) == 36
 
 
+def test_scores_of_every_step_are_those_of_separate_runs(spark, tables):
+    edges = keyword_job.edges_from_candidates(candidate_queries.cleaned(spark, tables))
+    for small in (True, False):
+        every = graph.pagerank_every_step(edges, 3, small=small)
+        assert {row.iterations for row in every.collect()} == {0, 1, 2, 3}
+        for step in range(4):
+            got = {(r.doc_id, r.word): r.score for r in every.where(F.col("iterations") == step).collect()}
+            assert got == pytest.approx({(r.doc_id, r.word): r.score for r in graph.pagerank(edges, step).collect()})
+
+
 def test_agreement_reads_the_tagged_tokens_once(spark):
     gold, seen = _counting(spark, F.lit("NN"))
     rows = spark.range(10).select(gold.alias("gold"), F.when(F.col("id") < 4, "NN").otherwise("JJ").alias("predicted"))
