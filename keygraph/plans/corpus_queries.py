@@ -191,7 +191,7 @@ def lexicon_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document at each stage: characters, lines, tokens, candidates, edges."""
-    docs = materialize(corpus.balanced(read_corpus(spark, data_dir)))
+    docs, gathered = keyword_job.gather_documents(materialize(read_corpus(spark, data_dir)))
     line_arrays = F.transform(lines_of(F.col("text")), lambda line: F.size(tokens_of(line)))
     sizes = docs.select(
         "doc_id",
@@ -199,7 +199,8 @@ def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(lines_of(F.col("text"))).cast("long").alias("lines"),
         F.aggregate(line_arrays, F.lit(0).cast("long"), lambda acc, n: acc + n).alias("tokens"),
     )
-    cands = keyword_job.candidates_from_documents(docs, lexicon=_lexicon(spark, data_dir))
+    cands = keyword_job.candidates_from_documents(docs, lexicon=_lexicon(spark, data_dir), gathered=gathered)
+    cands = materialize(cands, keep_partitioning=True) if gathered else cands
     cand_counts = cands.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("candidates"), F.count_distinct("word").alias("distinct_candidates")
     )

@@ -79,6 +79,11 @@ def test_scores_of_every_step_are_those_of_separate_runs(spark, tables):
             assert got == pytest.approx({(r.doc_id, r.word): r.score for r in graph.pagerank(edges, step).collect()})
 
 
+def test_document_stats_sizes_partitions_by_text(spark, tables, monkeypatch):
+    monkeypatch.setattr(keyword_job, "GATHERED_CHARS", 20)
+    assert _most_partitions(corpus_queries.document_stats(spark, tables)) == 90
+
+
 def test_agreement_reads_the_tagged_tokens_once(spark):
     gold, seen = _counting(spark, F.lit("NN"))
     rows = spark.range(10).select(gold.alias("gold"), F.when(F.col("id") < 4, "NN").otherwise("JJ").alias("predicted"))
