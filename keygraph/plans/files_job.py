@@ -53,13 +53,18 @@ def run_files_job(
     else:
         write_text(spark, plan_uri, plan)
 
-    chunk_of = F.pmod(F.xxhash64("doc_id"), F.lit(int(chunks)))
-    for chunk in range(int(chunks)):
+    left = [chunk for chunk in range(int(chunks)) if not exists(spark, f"{progress}/{_DONE}/{chunk}")]
+    if left:
+        # The documents are read several times, and reading files anew each time takes longer than storing them.
+        chunk_of = F.pmod(F.xxhash64("doc_id"), F.lit(int(chunks))).cast("int")
+        stored_documents = scratch_dir(spark, "documents")
+        chunked = documents.select("doc_id", "text", chunk_of.alias("chunk")).where(F.col("chunk").isin(left))
+        chunked.write.partitionBy("chunk").parquet(stored_documents)
+        documents = spark.read.schema(chunked.schema).parquet(stored_documents)
+    for chunk in left:
         rows_uri = f"{progress}/{_ROWS}/chunk={chunk}"
         marker = f"{progress}/{_DONE}/{chunk}"
-        if exists(spark, marker):
-            continue
-        part = documents.where(chunk_of == chunk)
+        part = documents.where(F.col("chunk") == chunk).drop("chunk")
         if not exists(spark, f"{rows_uri}/_SUCCESS"):
             keywords_of(part).select("doc_id", "rank", "word", "score").write.mode("overwrite").parquet(rows_uri)
         stored = spark.read.parquet(rows_uri)

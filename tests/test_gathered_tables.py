@@ -99,6 +99,18 @@ def test_training_a_sequence_tagger_reads_the_tokens_once(spark, tables):
     assert seen.value == tokens.count()
 
 
+def test_a_job_in_chunks_reads_each_document_once(spark, tmp_path):
+    text, seen = _counting(spark, F.lit("red fox"))
+    documents = spark.range(8).select(F.col("id").cast("string").alias("doc_id"), text.alias("text"))
+
+    def first_word(part):
+        return part.select("doc_id", F.lit(1).alias("rank"), F.substring_index("text", " ", 1).alias("word"), F.lit(1.0).alias("score"))
+
+    rows = run_files_job(documents, first_word, str(tmp_path / "out"), progress_dir=str(tmp_path / "progress"), chunks=3)
+    assert sorted((row.doc_id, row.word) for row in rows.collect()) == [(str(i), "red") for i in range(8)]
+    assert seen.value == 8
+
+
 def test_similar_texts_are_compared_where_their_runs_are_stored(spark):
     texts = [(1, "a b c d e f g h i j k l m"), (2, "a b c d e f g h i j k l m n"), (3, "o p q r s")]
     texts += texts[:1]
