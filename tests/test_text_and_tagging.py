@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keygraph.operators import tagging
-from keygraph.operators.text import split_lines, tokenize
+from keygraph.operators.text import listed_tokens, split_lines, tokenize
 from keygraph.plans import keyword_job
 
 LINE_CASES = [
@@ -155,6 +155,35 @@ def test_model_tagger_with_odd_weights(spark):
     assert [row.tag for row in rows] == ["VB", "NN", "NN", "NN", "NN", "VB"]
 
 
+KEY = ["doc_id", "line_no", "tok_no"]
+
+
+def test_model_tagger_scores_whole_lines_without_joins(spark, tiny_dir):
+    weights = tagging.clean_tag_weights(spark.read.parquet(f"{tiny_dir}/tag_weights.parquet"))
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text")
+    tagged = tagging.pos_tag_model(listed_tokens(split_lines(docs)), weights)
+    assert "Join" not in tagged._jdf.queryExecution().executedPlan().toString()
+    joined = tagging.pos_tag_model(tokenize(split_lines(docs), context=True), weights).select(tagged.columns)
+    assert tagged.orderBy(KEY).collect() == joined.orderBy(KEY).collect()
+
+
+def test_model_tagger_with_odd_weights_on_whole_lines(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c the\n\nCafé a"), (2, "b a"), (3, None)], "doc_id long, text string")
+    nan, inf = float("nan"), float("inf")
+    weights = spark.createDataFrame(
+        [("bias", "NN", 0.0), ("bias", "VB", -0.0), ("bias", "JJ", nan), ("w=a", "NN", nan), ("w=b", "VB", 1.0),
+         ("w=b", "NN", 1.0), ("p=a", "JJ", 5.0), ("w=c", "NN", inf), ("s3=afé", "VB", 2.0), ("n=a", "VB", 0.5)],
+        "feature string, tag string, weight double",
+    )
+    lines = listed_tokens(split_lines(docs))
+    by_table = tagging.pos_tag_model(lines, weights).orderBy(KEY).collect()
+    monkeypatch.setattr(tagging, "TABLE_WEIGHTS", 3)
+    by_joins = tagging.pos_tag_model(lines, weights)
+    assert "Join" in by_joins._jdf.queryExecution().executedPlan().toString()
+    assert by_table == by_joins.select(*KEY, "token", "tag").orderBy(KEY).collect()
+    assert len(by_table) == 8
+
+
 END_TO_END = "the fast graph engine is a large graph\nthe graph model of sparse text."
 END_TO_END_CASES = [
     (4, 2, [("text", 1.265625), ("graph", 1.02125), ("model", 0.776875), ("sparse", 0.656458333333), ("large", 0.59625)]),
