@@ -212,3 +212,23 @@ def test_ranking_gathered_documents_shuffles_no_edges(spark, small, iterations):
         for w, s in model.scores(set(model.pairs(words, 4)), iterations).items()
     }
     assert {(r.doc_id, r.word): r.score for r in ranks.collect()} == expected
+
+
+@pytest.mark.parametrize("window,iterations,k", [(1, 2, 5), (2, 0, 3), (4, 2, 5), (9, 3, 100)])
+def test_keywords_of_small_graphs_are_those_of_any_graphs(spark, window, iterations, k):
+    docs = {d: [f"w{i * (d + 3) % 7}é" if i % 3 else "W" for i in range(d * d)] for d in range(9)}
+    words = candidates(spark, docs)
+    # Positions of small graphs can have gaps, and their rows any order.
+    spread = words.withColumn("pos", F.col("pos").cast("long") * 5 + 1).orderBy(F.xxhash64("pos"))
+    found = keyword_job.keywords_from_candidates(spread, window, iterations, k, small=True)
+    expected = keyword_job.keywords_from_candidates(words, window, iterations, k)
+    assert found.columns == expected.columns
+    rows = [(r.doc_id, r.rank, r.word, pytest.approx(r.score)) for r in expected.orderBy("doc_id", "rank").collect()]
+    assert [tuple(r) for r in found.orderBy("doc_id", "rank").collect()] == rows
+
+
+def test_the_keyword_job_neither_sorts_nor_explodes_pairs(spark):
+    docs = spark.createDataFrame([(1, "a fast graph engine"), (2, None)], "doc_id long, text string")
+    lexicon = spark.createDataFrame([("fast", "JJ")], "word string, tag string")
+    plan = keyword_job.extract_keywords(docs, lexicon=lexicon)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort " not in plan
