@@ -231,4 +231,7 @@ def test_the_keyword_job_neither_sorts_nor_explodes_pairs(spark):
     docs = spark.createDataFrame([(1, "a fast graph engine"), (2, None)], "doc_id long, text string")
     lexicon = spark.createDataFrame([("fast", "JJ")], "word string, tag string")
     plan = keyword_job.extract_keywords(docs, lexicon=lexicon)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "Sort " not in plan
+    # What follows the broadcast is the lexicon.
+    steps = plan.split("BroadcastExchange")[0]
+    assert "Window" not in steps and "Sort " not in steps
+    assert steps.count("ArrowEvalPython") == 1
