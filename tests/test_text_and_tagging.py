@@ -167,6 +167,15 @@ def test_model_tagger_scores_whole_lines_without_joins(spark, tiny_dir):
     assert tagged.orderBy(KEY).collect() == joined.orderBy(KEY).collect()
 
 
+def test_model_tagger_scores_each_line_once(spark):
+    docs = spark.createDataFrame([(1, "the run\n\nto run"), (2, None)], "doc_id long, text string")
+    weights = spark.createDataFrame([("bias", "NN", 0.5), ("bias", "VB", 0.0), ("p=to", "VB", 2.0)], "feature string, tag string, weight double")
+    tagged = tagging.pos_tag_model(listed_tokens(split_lines(docs)), weights)
+    assert tagged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = [(r.line_no, r.tok_no, r.token, r.tag) for r in tagged.orderBy("line_no", "tok_no").collect()]
+    assert got == [(0, 0, "the", "NN"), (0, 1, "run", "NN"), (2, 0, "to", "NN"), (2, 1, "run", "VB")]
+
+
 def test_model_tagger_with_odd_weights_on_whole_lines(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c the\n\nCafé a"), (2, "b a"), (3, None)], "doc_id long, text string")
     nan, inf = float("nan"), float("inf")
