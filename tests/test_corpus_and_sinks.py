@@ -97,6 +97,16 @@ def _lexicon(spark):
     )
 
 
+def test_documents_are_the_read_entries_and_shuffled_once(spark):
+    # The last version of a file that was emptied counts, also if it was copied into the listing twice.
+    files = listing(spark, [*entries(), ("gone.txt", 0, b"text"), ("gone.txt", 1, b""), ("gone.txt", 1, b"")])
+    documents = corpus.read_corpus_versions(files, ROOT)
+    status = corpus.classify_listing(files, ROOT).where(f"status = '{corpus.STATUS_READ}'")
+    columns = ["doc_id", "path", "modificationTime"]
+    assert sorted(documents.select(columns).collect()) == sorted(status.select(columns).collect())
+    assert documents._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_keyword_files_layout_rerun_and_other_files(spark):
     out = tempfile.mkdtemp(prefix="keygraph-out-")
     with open(os.path.join(out, "keep.me"), "w") as other:
