@@ -23,6 +23,7 @@ from keygraph.plans.files_job import refresh_files_job, run_files_job
 from keygraph.plans.tables import LISTING_ROOT, load
 from keygraph.session import materialize, scratch_dir
 from keygraph.sinks.keyword_store import KeywordStore
+from keygraph.sinks.keywords import read_keyword_files
 from keygraph.sources import corpus
 
 FLAT_FOLDER = "abstracts"
@@ -265,17 +266,11 @@ def keywords_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_keywords_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The output layout read back: ``(file_name, file_text)`` of every file the folder job writes.
-
-    Spark's file source passes over empty files.  Those of documents without
-    keywords are empty, and get their rows from the list of documents.
-    """
+    """The output layout read back: ``(file_name, file_text)`` of every file the folder job writes."""
     out_dir = scratch_dir(spark, "keyword-files")
-    docs = materialize(read_corpus(spark, data_dir))
+    docs = read_corpus(spark, data_dir)
     run_files_job(docs, _lexicon_keywords(spark, data_dir), out_dir)
-    written = corpus.read_listing(corpus.listing_from_folder(spark, out_dir, recursive=True), out_dir)
-    names = docs.select(F.col("doc_id").alias("file_name"))
-    return names.join(written, "file_name", "left").select("file_name", F.coalesce("file_text", F.lit("")).alias("file_text"))
+    return read_keyword_files(corpus.balanced(docs.select("doc_id")), out_dir)
 
 
 def lexicon_extension(spark: SparkSession, data_dir: str) -> DataFrame:

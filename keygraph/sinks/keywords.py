@@ -15,10 +15,14 @@ from __future__ import annotations
 
 import posixpath
 
+import pyarrow as pa
+from pyarrow import fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.session import ship_package
+from keygraph.sources.corpus import decode_text
 from keygraph.storage import path_uri
 
 KEYWORD_COLUMNS = ("doc_id", "rank", "word", "score")
@@ -47,11 +51,9 @@ def _file_writer(out_uri: str):
     """Per-partition writer: write each file under a hidden name, then rename it."""
 
     def write(rows):
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-
         filesystem, out_root = pafs.FileSystem.from_uri(out_uri)
         attempt = TaskContext.get().attemptNumber()
+        folders = set()
         for row in rows:
             body = row["body"].encode("utf-8")
             target = posixpath.join(out_root, _safe_name(row["doc_id"]))
@@ -63,10 +65,13 @@ def _file_writer(out_uri: str):
             unfinished = _unfinished(target, attempt)
             found, begun = filesystem.get_file_info([target, unfinished])
             if found.type == pafs.FileType.File and found.size == len(body) and begun.type == pafs.FileType.NotFound:
-                with filesystem.open_input_stream(target) as existing:
+                with filesystem.open_input_stream(target, compression=None) as existing:
                     if existing.read() == body:
                         continue
-            filesystem.create_dir(posixpath.dirname(target), recursive=True)
+            folder = posixpath.dirname(target)
+            if folder not in folders:
+                filesystem.create_dir(folder, recursive=True)
+                folders.add(folder)
             with filesystem.open_output_stream(unfinished) as out:
                 out.write(body)
             filesystem.move(unfinished, target)
@@ -109,3 +114,25 @@ def write_keyword_files(keywords: DataFrame, documents: DataFrame, out_dir: str)
         return bodies.count()
     finally:
         bodies.unpersist()
+
+
+def read_keyword_files(documents: DataFrame, out_dir: str) -> DataFrame:
+    """``(file_name, file_text)`` of the file of every document of ``documents``, read where the documents are.
+
+    Files are opened by name: many small ones take longer to list than to read.
+    A document whose file is missing is an error.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    out_uri = path_uri(spark, out_dir)
+
+    def read(names: pa.Array) -> pa.Array:
+        filesystem, out_root = pafs.FileSystem.from_uri(out_uri)
+        bodies = []
+        for name in names.to_pylist():
+            # Keyword files are plain text, also those of documents whose names end in .gz.
+            with filesystem.open_input_stream(posixpath.join(out_root, _safe_name(name)), compression=None) as file:
+                bodies.append(file.read())
+        return pa.array(bodies, pa.binary())
+
+    return documents.select(F.col("doc_id").alias("file_name"), decode_text(F.arrow_udf(read, "binary")("doc_id")).alias("file_text"))

@@ -13,7 +13,7 @@ import pytest
 from keygraph.operators import tagging
 from keygraph.plans import keyword_job
 from keygraph.plans.files_job import finished_rows, run_files_job
-from keygraph.sinks.keywords import write_keyword_files
+from keygraph.sinks.keywords import read_keyword_files, write_keyword_files
 from keygraph.sources import corpus
 
 ROOT = "file:/corpus/"
@@ -131,6 +131,18 @@ def test_keyword_files_layout_rerun_and_other_files(spark):
     assert sorted(os.listdir(out)) == ["f1.txt", "keep.me", "nested"]
 
 
+def test_keyword_files_are_read_by_name(spark, tmp_path):
+    docs = spark.createDataFrame([("sub/a b%.txt",), ("z.txt.gz",), ("none.txt",)], "doc_id string")
+    kw = spark.createDataFrame(
+        [("sub/a b%.txt", 2, "Baum", 1.0), ("sub/a b%.txt", 1, "été", 2.0), ("z.txt.gz", 1, "zip", 1.0)],
+        "doc_id string, rank int, word string, score double",
+    )
+    for _ in range(2):
+        write_keyword_files(kw, docs, str(tmp_path))
+        got = {r.file_name: r.file_text for r in read_keyword_files(docs, str(tmp_path)).collect()}
+        assert got == {"sub/a b%.txt": "été\nBaum\n", "z.txt.gz": "zip\n", "none.txt": ""}
+
+
 def test_resumed_job_equals_one_run(spark):
     docs = spark.createDataFrame(
         [(f"d{i}.txt", f"graph model {i} of sparse text and fast graph engine number{i}") for i in range(12)],
