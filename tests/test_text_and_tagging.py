@@ -167,6 +167,15 @@ def test_model_tagger_scores_whole_lines_without_joins(spark, tiny_dir):
     assert tagged.orderBy(KEY).collect() == joined.orderBy(KEY).collect()
 
 
+def test_lexicon_tags_are_compared_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "The old graph Ran\nGraph quickly")], "doc_id long, text string")
+    lexicon = spark.createDataFrame([("the", "DT"), ("old", " jj "), ("graph", "nn"), ("ran", "VBD")], "word string, tag string")
+    words = keyword_job.candidates_from_documents(docs, lexicon=lexicon, gathered=True, dense=False)
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE(upper(" not in plan and "next_token" not in plan
+    assert [r.word for r in words.orderBy("pos").collect()] == ["old", "graph", "Graph"]
+
+
 def test_model_tagger_scores_each_line_once(spark):
     docs = spark.createDataFrame([(1, "the run\n\nto run"), (2, None)], "doc_id long, text string")
     weights = spark.createDataFrame([("bias", "NN", 0.5), ("bias", "VB", 0.0), ("p=to", "VB", 2.0)], "feature string, tag string, weight double")
